@@ -1,0 +1,132 @@
+"""The whole sales build, in order, and the row counts of the tables it writes.
+
+Order: layers, bronze sales, rates (history append and current snapshot), silver,
+the three dimensions, the fact, the quality reports and gate, then the revenue
+report. Each stage reads the table the previous stage wrote, so a stage never
+recomputes the ones before it, and a rerun from the start replaces every snapshot
+table while the rate history grows.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from comptoir.operators.quality import QualityGateError, enforce_gate, failed_rules
+from comptoir.plans.bronze import BRONZE_SALES_COLUMNS
+from comptoir.plans.context import SalesRun
+from comptoir.plans.quality import gold_checks, silver_checks
+from comptoir.plans.rates import HISTORY_COLUMNS, bronze_rates, current_rates
+from comptoir.plans.reports import top_clients
+from comptoir.plans.silver import SILVER_COLUMNS, silver_sales
+from comptoir.plans.star import (
+    DIM_CLIENT_COLUMNS,
+    DIM_DATE_COLUMNS,
+    DIM_PRODUCT_COLUMNS,
+    FACT_COLUMNS,
+    dim_client,
+    dim_date,
+    dim_product,
+    fact_sales,
+    write_fact,
+)
+from comptoir.sources.catalog import Layers, create_layers, read_table, sink_append, sink_overwrite
+
+# Tables of a sales build, in the order they are written.
+SALES_TABLES = (
+    ("bronze", "ventes_raw"),
+    ("bronze", "taux_change_raw"),
+    ("silver", "ventes_clean"),
+    ("silver", "taux_change"),
+    ("gold", "dim_client"),
+    ("gold", "dim_produit"),
+    ("gold", "dim_date"),
+    ("gold", "fact_ventes"),
+)
+
+
+def row_counts(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """``table_name, n_rows`` read back from each written table (all rows counted)."""
+    counts = None
+    for t in tables:
+        one = spark.table(t).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table_name"), "n_rows")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+def run_sales_build(spark: SparkSession, data_dir: str, *, layers: Layers = Layers(), at=None, stop_on_failure: bool = True):
+    """Run the build; return ``(row_counts, failed_rules, top_clients)``.
+
+    With ``stop_on_failure`` the gate raises ``QualityGateError`` naming every failed
+    rule after the tables are written (nothing written is undone) and before the report."""
+    run = SalesRun(spark, data_dir, at, layers)
+    t = layers.table
+    create_layers(spark, layers)
+
+    sink_overwrite(run.bronze, t("bronze", "ventes_raw"), layers.fmt)
+
+    batch = bronze_rates(run.payloads, run.at, keep_fetched_at=True)
+    sink_append(batch.select(*HISTORY_COLUMNS), t("bronze", "taux_change_raw"), layers.fmt)
+    sink_overwrite(current_rates(batch), t("silver", "taux_change"), layers.fmt)
+
+    bronze = read_table(spark, t("bronze", "ventes_raw"), list(BRONZE_SALES_COLUMNS))
+    sink_overwrite(silver_sales(bronze, run.at), t("silver", "ventes_clean"), layers.fmt)
+    silver = read_table(spark, t("silver", "ventes_clean"), list(SILVER_COLUMNS))
+
+    sink_overwrite(dim_client(silver), t("gold", "dim_client"), layers.fmt)
+    sink_overwrite(dim_product(silver), t("gold", "dim_produit"), layers.fmt)
+    sink_overwrite(dim_date(silver), t("gold", "dim_date"), layers.fmt)
+    clients = read_table(spark, t("gold", "dim_client"), list(DIM_CLIENT_COLUMNS))
+    products = read_table(spark, t("gold", "dim_produit"), list(DIM_PRODUCT_COLUMNS))
+    write_fact(fact_sales(silver, clients, products), layers)
+    fact = read_table(spark, t("gold", "fact_ventes"), list(FACT_COLUMNS))
+
+    failed = failed_rules(silver_checks(silver, t("silver", "ventes_clean")), gold_checks(fact, t("gold", "fact_ventes")))
+    counts = row_counts(spark, [t(layer, name) for layer, name in SALES_TABLES])
+    if stop_on_failure:
+        try:
+            enforce_gate(failed)
+        except QualityGateError as err:
+            err.row_counts = counts
+            raise
+    return counts, failed, top_clients(fact, clients)
+
+
+def _fresh_layers() -> Layers:
+    return Layers(prefix=f"run{uuid.uuid4().hex[:8]}_")
+
+
+def sales_medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole build into fresh layers and return the row count of every table
+    written. The gate's failures are kept (``<prefix>gold.quality_failures``) instead of
+    stopping, so the counts are always reported; ``run_sales_build`` stops instead."""
+    layers = _fresh_layers()
+    counts, failed, _ = run_sales_build(spark, data_dir, layers=layers, stop_on_failure=False)
+    sink_overwrite(failed, layers.table("gold", "quality_failures"), layers.fmt)
+    return counts.withColumn("table_name", F.regexp_replace("table_name", "^" + layers.prefix, ""))
+
+
+def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of each layer table after one load into fresh layers: bronze and
+    silver sales, the three dimensions, the fact and one rate-history append."""
+    from comptoir.plans.bronze import bronze_sales_load
+
+    layers = _fresh_layers()
+    run = SalesRun(spark, data_dir, layers=layers)
+    create_layers(spark, layers)
+    t = layers.table
+    bronze_sales_load(spark, data_dir, at=run.at, layers=layers)
+    bronze = read_table(spark, t("bronze", "ventes_raw"))
+    sink_overwrite(silver_sales(bronze, run.at), t("silver", "ventes_clean"), layers.fmt)
+    silver = read_table(spark, t("silver", "ventes_clean"), list(SILVER_COLUMNS))
+    sink_overwrite(dim_client(silver), t("gold", "dim_client"), layers.fmt)
+    sink_overwrite(dim_product(silver), t("gold", "dim_produit"), layers.fmt)
+    sink_overwrite(dim_date(silver), t("gold", "dim_date"), layers.fmt)
+    write_fact(fact_sales(silver, spark.table(t("gold", "dim_client")), spark.table(t("gold", "dim_produit"))), layers)
+    sink_append(bronze_rates(run.payloads, run.at), t("bronze", "taux_change_raw"), layers.fmt)
+    names = [t("bronze", "ventes_raw"), t("silver", "ventes_clean"), t("gold", "dim_client"), t("gold", "dim_produit"),
+             t("gold", "dim_date"), t("gold", "fact_ventes"), t("bronze", "taux_change_raw")]
+    counts = row_counts(spark, names)
+    return counts.withColumn("table_name", F.regexp_replace("table_name", "^" + layers.prefix, ""))
