@@ -201,3 +201,127 @@ def reconciliation(silver: DataFrame) -> DataFrame:
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver lines whose stated total does not match quantity x unit price."""
     return reconciliation(SalesRun(spark, data_dir).silver)
+
+
+# DuckDB statements of the audits, over views sales_feed and landing_files.
+_RAW = "id_commande, date_commande, client, produit, pays, quantite, prix_unitaire_eur, montant_total_eur"
+
+RAW_DUPLICATE_IDS_SQL = f"""
+WITH v AS (SELECT id_commande, count(*) AS c FROM (SELECT DISTINCT {_RAW} FROM sales_feed) GROUP BY id_commande),
+n AS (SELECT id_commande, count(*) AS n_rows, count(DISTINCT source_file) AS n_files FROM sales_feed GROUP BY id_commande)
+SELECT n.id_commande, CAST(n.n_rows AS BIGINT) AS n_rows, CAST(v.c AS BIGINT) AS n_distinct_rows,
+       CAST(n.n_files AS BIGINT) AS n_files, v.c > 1 AS conflicting
+FROM n JOIN v ON n.id_commande IS NOT DISTINCT FROM v.id_commande
+WHERE n.n_rows > 1
+"""
+
+
+def _profile_sql() -> str:
+    patterns = {
+        "date_commande": "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                         "THEN try_strptime({c}, '%Y-%m-%d') END",
+        "quantite": "CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+(\\.[0-9]+)? *') "
+                    "THEN TRY_CAST(regexp_extract({c}, '^ *([+-]?[0-9]+)', 1) AS INTEGER) END",
+        "prix_unitaire_eur": "CASE WHEN regexp_full_match({c}, ' *[+-]?[0-9]+(\\.[0-9]+)? *') "
+                             "THEN TRY_CAST(trim({c}, ' ') AS DOUBLE) END",
+    }
+    patterns["montant_total_eur"] = patterns["prix_unitaire_eur"]
+    parts = []
+    for c in SALES_COLUMNS:
+        unparsed = f"count_if({c} IS NOT NULL AND ({patterns[c].format(c=c)}) IS NULL)" if c in patterns else "0"
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count_if({c} IS NULL) AS BIGINT) AS n_null, "
+            f"CAST(count_if({c} = '') AS BIGINT) AS n_empty, "
+            f"CAST(count_if({c} <> '' AND (starts_with({c}, ' ') OR ends_with({c}, ' '))) AS BIGINT) AS n_padded, "
+            f"CAST({unparsed} AS BIGINT) AS n_unparsed, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct FROM sales_feed"
+        )
+    return " UNION ALL ".join(parts)
+
+
+FEED_NULL_PROFILE_SQL = _profile_sql()
+
+LANDING_FOLDER_CHECK_SQL = """
+WITH l AS (SELECT regexp_extract(path, '[^/]*$', 0) AS file_name, path, modified_at, size_bytes FROM landing_files),
+r AS (SELECT source_file AS file_name, count(*) AS n FROM sales_feed GROUP BY 1),
+j AS (SELECT coalesce(l.file_name, r.file_name) AS file_name, l.path, l.modified_at, l.size_bytes,
+             CAST(coalesce(r.n, 0) AS BIGINT) AS n_lines
+      FROM l FULL OUTER JOIN r ON l.file_name = r.file_name)
+SELECT file_name, modified_at, size_bytes, ends_with(file_name, '.csv') AS is_sales_file, n_lines,
+       CASE WHEN path IS NULL THEN 'not_listed' WHEN NOT ends_with(file_name, '.csv') THEN 'ignored'
+            WHEN n_lines = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM j
+"""
+
+
+def _quarantine_cte() -> str:
+    from comptoir.plans.silver import SILVER_SALES_SQL
+
+    body = SILVER_SALES_SQL.replace(
+        "    source_file AS _source_file\n  FROM landed",
+        "    source_file AS _source_file,\n    " + ", ".join(f"{c} AS raw_{c}" for c in SALES_COLUMNS)
+        + "\n  FROM landed",
+    )
+    order = ("date_commande ASC NULLS LAST, client ASC NULLS LAST, produit ASC NULLS LAST, pays ASC NULLS LAST, "
+             "quantite ASC NULLS LAST, prix_unitaire_eur ASC NULLS LAST, montant_total_eur ASC NULLS LAST, "
+             "_source_file ASC NULLS LAST, " + ", ".join(f"raw_{c} ASC NULLS LAST" for c in SALES_COLUMNS))
+    return body + f""",
+reasons AS (
+  SELECT *, CASE WHEN id_commande IS NULL OR id_commande = '' THEN 'missing_id'
+                 WHEN quantite IS NULL OR quantite <= 0 THEN 'bad_quantity'
+                 WHEN prix_unitaire_eur IS NULL OR prix_unitaire_eur <= 0 THEN 'bad_price' END AS reason0
+  FROM typed
+),
+ranked AS (
+  SELECT *, CASE WHEN reason0 IS NULL THEN row_number() OVER (PARTITION BY reason0 IS NULL, id_commande ORDER BY {order}) END AS rn
+  FROM reasons
+),
+quarantine AS (
+  SELECT {", ".join(f"raw_{c} AS {c}" for c in SALES_COLUMNS)}, _source_file AS source_file,
+         coalesce(reason0, 'duplicate_id') AS reason
+  FROM ranked WHERE reason0 IS NOT NULL OR rn > 1
+)
+"""
+
+
+QUARANTINE_CTE_SQL = _quarantine_cte()
+SALES_REJECTS_QUARANTINE_SQL = QUARANTINE_CTE_SQL + "SELECT * FROM quarantine"
+
+FILE_LOAD_AUDIT_SQL = QUARANTINE_CTE_SQL + f""",
+lines AS (SELECT source_file, count(*) AS n_lines FROM sales_feed GROUP BY 1),
+dist AS (SELECT source_file, count(*) AS d FROM (SELECT DISTINCT {_RAW}, source_file FROM sales_feed) GROUP BY 1),
+kept AS (SELECT _source_file AS source_file, count(*) AS n_kept FROM silver GROUP BY 1),
+rej AS (SELECT source_file, count_if(reason = 'missing_id') AS a, count_if(reason = 'bad_quantity') AS b,
+               count_if(reason = 'bad_price') AS c, count_if(reason = 'duplicate_id') AS d FROM quarantine GROUP BY 1),
+land AS (SELECT regexp_extract(path, '[^/]*$', 0) AS source_file, modified_at FROM landing_files)
+SELECT l.source_file, land.modified_at AS landed_at, CAST(l.n_lines AS BIGINT) AS n_lines,
+       CAST(coalesce(k.n_kept, 0) AS BIGINT) AS n_kept, CAST(coalesce(r.a, 0) AS BIGINT) AS n_missing_id,
+       CAST(coalesce(r.b, 0) AS BIGINT) AS n_bad_quantity, CAST(coalesce(r.c, 0) AS BIGINT) AS n_bad_price,
+       CAST(coalesce(r.d, 0) AS BIGINT) AS n_duplicate_id, CAST(l.n_lines - dist.d AS BIGINT) AS n_exact_repeats
+FROM lines l JOIN dist ON l.source_file = dist.source_file
+LEFT JOIN kept k ON l.source_file = k.source_file LEFT JOIN rej r ON l.source_file = r.source_file
+LEFT JOIN land ON l.source_file = land.source_file
+"""
+
+
+def _star():
+    from comptoir.plans.star import STAR_SCHEMA_SQL
+
+    return STAR_SCHEMA_SQL
+
+
+AMOUNT_RECONCILIATION_SQL = _star() + """,
+r AS (
+  SELECT id_commande, montant_brut, montant_total_eur, montant_total_eur - montant_brut AS difference,
+         CASE WHEN montant_total_eur IS NULL THEN 'missing' WHEN montant_total_eur <= 0 THEN 'non_positive'
+              WHEN abs(montant_total_eur - montant_brut) <= 0.005 THEN 'match'
+              WHEN montant_total_eur < montant_brut THEN 'discount' ELSE 'over' END AS status
+  FROM silver)
+SELECT id_commande, montant_brut, montant_total_eur, difference,
+       CASE WHEN status IN ('discount', 'over') AND montant_brut <> 0 THEN 1 - montant_total_eur / montant_brut END
+       AS implied_discount, status
+FROM r WHERE status <> 'match'
+"""
+
+PREVIEW_ROWS_SQL = _star() + """
+SELECT id_commande, client, montant_total_eur, segment_prix FROM silver ORDER BY id_commande LIMIT 5
+"""

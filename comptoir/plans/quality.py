@@ -56,3 +56,42 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = quality_gate_failures(spark, data_dir)
     enforce_gate(failed)
     return failed
+
+
+# DuckDB statements of the two reports and the gate (extend the star-schema CTEs).
+def _quality_sql() -> dict[str, str]:
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    def report(source: str, table: str, rules) -> str:
+        parts = []
+        for r in rules:
+            if r.rule == "not_null":
+                obs = f"count_if({r.column} IS NULL)"
+            elif r.rule == "positive":
+                obs = f"count_if({r.column} <= 0)"
+            elif r.rule == "unique":
+                obs = (f"count(*) - count(DISTINCT {r.column}) - "
+                       f"CASE WHEN count_if({r.column} IS NULL) > 0 THEN 1 ELSE 0 END")
+            else:
+                obs = "count(*)"
+            passed = f"{obs} >= {r.threshold}" if r.rule == "min_rows" else f"{obs} = 0"
+            col = "NULL" if r.column is None else f"'{r.column}'"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{r.rule}' AS rule, CAST({col} AS VARCHAR) AS column_name, "
+                f"CAST({obs} AS BIGINT) AS observed, {passed} AS passed FROM {source}"
+            )
+        return " UNION ALL ".join(parts)
+
+    silver = report("silver", "silver.ventes_clean", SILVER_RULES)
+    gold = report("fact", "gold.fact_ventes", GOLD_RULES)
+    return {
+        "silver_quality_report": S + silver,
+        "gold_quality_report": S + gold,
+        "quality_gate": S + f", r AS ({silver} UNION ALL {gold}) SELECT * FROM r WHERE NOT passed",
+    }
+
+
+QUALITY_SQL = _quality_sql()
+SILVER_QUALITY_REPORT_SQL = QUALITY_SQL["silver_quality_report"]
+GOLD_QUALITY_REPORT_SQL = QUALITY_SQL["gold_quality_report"]
+QUALITY_GATE_SQL = QUALITY_SQL["quality_gate"]

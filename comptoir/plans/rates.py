@@ -230,3 +230,110 @@ def cross_rates_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross rates between EUR and the current USD, GBP and CHF rates."""
     run = SalesRun(spark, data_dir)
     return cross_rates(current_rates(_history_with_fetch(run)))
+
+
+# DuckDB statements of the rate queries, over the view rate_payloads.
+RATE_HISTORY_CTE_SQL = r"""
+WITH p AS (
+  SELECT payload_id, fetched_at, http_status, body, TRY_CAST(body AS JSON) AS j FROM rate_payloads
+),
+q AS (
+  SELECT *, json_type(j) AS jt, json_type(j, '$.rates') AS rt, json_type(j, '$.date') AS dt,
+         json_extract_string(j, '$.date') AS d
+  FROM p
+),
+entries AS (
+  SELECT q.payload_id, e.key, e.type, e.value FROM q, json_each(q.j, '$.rates') AS e WHERE q.rt = 'OBJECT'
+),
+history AS (
+  SELECT q.payload_id, 'EUR' AS base_currency, e.key AS target_currency,
+         CASE WHEN e.type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(e.value AS DOUBLE) END AS taux,
+         q.d AS date_update, q.fetched_at
+  FROM q JOIN entries e ON q.payload_id = e.payload_id
+  WHERE q.http_status = 200 AND q.jt = 'OBJECT' AND q.dt = 'VARCHAR'
+),
+per_day AS (
+  SELECT rate_date, target_currency, taux, payload_id, n_payloads FROM (
+    SELECT CASE WHEN regexp_full_match(date_update, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(date_update, '%Y-%m-%d') AS DATE) END AS rate_date,
+           target_currency, taux, payload_id,
+           count(*) OVER (PARTITION BY rate_date, target_currency) AS n_payloads,
+           row_number() OVER (PARTITION BY rate_date, target_currency ORDER BY fetched_at DESC, taux ASC, payload_id ASC) AS rn
+    FROM history WHERE taux IS NOT NULL)
+  WHERE rate_date IS NOT NULL AND rn = 1
+)
+"""
+
+RATE_PAYLOAD_QUARANTINE_SQL = RATE_HISTORY_CTE_SQL + r""",
+agg AS (
+  SELECT payload_id, count(*) AS n,
+         count_if(type NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')) AS non_num,
+         bool_or(key = 'USD') AS usd, bool_or(key = 'GBP') AS gbp, bool_or(key = 'CHF') AS chf
+  FROM entries GROUP BY payload_id
+),
+c AS (
+  SELECT q.payload_id, q.fetched_at,
+    CASE WHEN q.http_status <> 200 THEN 'http_error'
+         WHEN q.body IS NULL THEN 'no_body'
+         WHEN q.j IS NULL OR q.jt IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
+         WHEN q.rt IS DISTINCT FROM 'OBJECT' OR q.dt IS DISTINCT FROM 'VARCHAR' THEN 'no_rates'
+         WHEN NOT regexp_full_match(q.d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_strptime(q.d, '%Y-%m-%d') IS NULL THEN 'bad_date'
+         WHEN coalesce(a.non_num, 0) > 0 THEN 'non_numeric_rate'
+         WHEN NOT (coalesce(a.usd, false) AND coalesce(a.gbp, false) AND coalesce(a.chf, false)) THEN 'missing_currency'
+    END AS problem,
+    CASE WHEN q.rt = 'OBJECT' THEN CAST(coalesce(a.n, 0) AS INTEGER) END AS n_rates
+  FROM q LEFT JOIN agg a ON q.payload_id = a.payload_id
+)
+SELECT payload_id, fetched_at, problem IS NULL AS usable, problem, n_rates FROM c
+"""
+
+RATE_HISTORY_LATEST_PER_DAY_SQL = RATE_HISTORY_CTE_SQL + "SELECT rate_date, target_currency, taux, payload_id, CAST(n_payloads AS BIGINT) AS n_payloads FROM per_day"
+
+RATE_DAILY_FILLED_SQL = RATE_HISTORY_CTE_SQL + r""",
+cur AS (SELECT * FROM per_day WHERE target_currency IN ('USD', 'GBP', 'CHF')),
+span AS (SELECT target_currency, min(rate_date) AS lo, max(rate_date) AS hi FROM cur GROUP BY 1),
+days AS (SELECT target_currency, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT d.day, d.target_currency, c.taux, c.rate_date AS source_date, CAST(d.day - c.rate_date AS INTEGER) AS days_carried
+FROM days d ASOF JOIN cur c ON d.target_currency = c.target_currency AND d.day >= c.rate_date
+"""
+
+CURRENT_RATES_CTE_SQL = RATE_HISTORY_CTE_SQL + r""",
+dated AS (
+  SELECT *, CASE WHEN regexp_full_match(date_update, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN CAST(try_strptime(date_update, '%Y-%m-%d') AS DATE) END AS dd
+  FROM history
+),
+cand AS (
+  SELECT *, row_number() OVER (PARTITION BY target_currency ORDER BY fetched_at DESC, taux ASC) AS rn
+  FROM dated WHERE dd = (SELECT max(dd) FROM dated) AND target_currency IN ('USD', 'GBP', 'CHF') AND taux IS NOT NULL
+),
+cur_rates AS (SELECT 'EUR' AS base_currency, target_currency, taux, dd AS date_update FROM cand WHERE rn = 1)
+"""
+
+SILVER_RATES_CURRENT_SQL = CURRENT_RATES_CTE_SQL + "SELECT * FROM cur_rates"
+RATES_REFRESH_SQL = SILVER_RATES_CURRENT_SQL
+
+CROSS_RATES_CURRENT_SQL = CURRENT_RATES_CTE_SQL + r""",
+legs AS (
+  SELECT target_currency AS c, taux, date_update FROM cur_rates
+  UNION ALL SELECT 'EUR', 1.0, (SELECT max(date_update) FROM cur_rates) WHERE EXISTS (SELECT 1 FROM cur_rates)
+)
+SELECT a.c AS from_currency, b.c AS to_currency, b.taux / a.taux AS rate, a.date_update AS rate_date
+FROM legs a JOIN legs b ON a.c <> b.c
+"""
+
+RATE_OUTLIERS_SQL = RATE_HISTORY_CTE_SQL + r""",
+l AS (
+  SELECT rate_date, target_currency, taux,
+         lag(rate_date) OVER (PARTITION BY target_currency ORDER BY rate_date) AS prev_date,
+         lag(taux) OVER (PARTITION BY target_currency ORDER BY rate_date) AS prev_taux
+  FROM per_day)
+SELECT rate_date, target_currency, taux, prev_date, prev_taux, taux / prev_taux - 1 AS rel_change
+FROM l WHERE prev_date IS NOT NULL AND prev_taux > 0 AND abs(taux / prev_taux - 1) > 0.2
+"""
+
+RATE_VOLATILITY_MONTHLY_SQL = RATE_HISTORY_CTE_SQL + r"""
+SELECT target_currency, CAST(date_trunc('month', rate_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n_days,
+       min(taux) AS min_taux, max(taux) AS max_taux, avg(taux) AS mean_taux, stddev_samp(taux) AS stddev_taux
+FROM per_day GROUP BY 1, 2
+"""

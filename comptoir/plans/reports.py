@@ -204,3 +204,68 @@ def segment_revenue_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and share per product segment within each calendar quarter."""
     run = SalesRun(spark, data_dir)
     return segment_quarter(run.fact, run.dim_product, run.dim_date).orderBy("annee", "trimestre", "segment_prix")
+
+
+# DuckDB statements of the reports (extend the star-schema CTEs).
+def _report_sql():
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    m = (
+        "CAST(count(f.id_commande) AS BIGINT) AS nb_commandes, "
+        "CAST(sum(CAST(f.montant_total_eur AS DECIMAL(38,6))) AS DOUBLE) AS chiffre_affaires"
+    )
+    return {
+        "top_clients_revenue": S + f"""SELECT c.client, c.pays, {m}
+            FROM fact f JOIN dim_client c ON f.sk_client = c.sk_client
+            GROUP BY c.client, c.pays ORDER BY chiffre_affaires DESC NULLS LAST, c.client""",
+        "revenue_by_country": S + f"""SELECT c.pays, {m}
+            FROM fact f JOIN dim_client c ON f.sk_client = c.sk_client
+            GROUP BY c.pays ORDER BY chiffre_affaires DESC NULLS LAST, c.pays""",
+        "sales_by_day": S + f"""SELECT d.date_commande, {m}
+            FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date GROUP BY d.date_commande ORDER BY 1""",
+        "sales_by_iso_week": S + f"""SELECT CAST(isoyear(d.date_commande) AS INTEGER) AS iso_year, d.semaine, {m}
+            FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date GROUP BY 1, 2 ORDER BY 1, 2""",
+        "sales_by_month": S + f"""SELECT d.annee, d.mois, {m}
+            FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date GROUP BY 1, 2 ORDER BY 1, 2""",
+        "sales_by_quarter": S + f"""SELECT d.annee, d.trimestre, {m}
+            FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date GROUP BY 1, 2 ORDER BY 1, 2""",
+        "sales_by_year": S + f"""SELECT d.annee, {m}
+            FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date GROUP BY 1 ORDER BY 1""",
+        "sales_by_price_segment": S + f""", seg AS (
+            SELECT p.segment_prix, {m} FROM fact f JOIN dim_product p ON f.sk_produit = p.sk_produit GROUP BY 1)
+            SELECT segment_prix, nb_commandes, chiffre_affaires,
+                   CASE WHEN sum(chiffre_affaires) OVER () <> 0 THEN chiffre_affaires / sum(chiffre_affaires) OVER () END
+                   AS revenue_share
+            FROM seg ORDER BY 1""",
+        "revenue_by_country_month": S + f"""SELECT c.pays, d.annee, d.mois, {m}
+            FROM fact f JOIN dim_client c ON f.sk_client = c.sk_client JOIN dim_date d ON f.sk_date = d.sk_date
+            GROUP BY 1, 2, 3""",
+        "segment_revenue_by_quarter": S + f""", q AS (
+            SELECT d.annee, d.trimestre, p.segment_prix, {m}
+            FROM fact f JOIN dim_product p ON f.sk_produit = p.sk_produit JOIN dim_date d ON f.sk_date = d.sk_date
+            GROUP BY 1, 2, 3)
+            SELECT *, CASE WHEN sum(chiffre_affaires) OVER (PARTITION BY annee, trimestre) <> 0
+                      THEN chiffre_affaires / sum(chiffre_affaires) OVER (PARTITION BY annee, trimestre) END AS quarter_share
+            FROM q""",
+        "top_clients_per_country": S + f""", r AS (
+            SELECT c.client, c.pays, {m}
+            FROM fact f JOIN dim_client c ON f.sk_client = c.sk_client GROUP BY c.client, c.pays)
+            SELECT pays, rank_in_country, client, nb_commandes, chiffre_affaires FROM (
+              SELECT *, CAST(row_number() OVER (PARTITION BY pays ORDER BY chiffre_affaires DESC NULLS LAST, client)
+                             AS INTEGER) AS rank_in_country FROM r)
+            WHERE rank_in_country <= 10""",
+    }
+
+
+REPORT_SQL = _report_sql()
+TOP_CLIENTS_REVENUE_SQL = REPORT_SQL["top_clients_revenue"]
+REVENUE_BY_COUNTRY_SQL = REPORT_SQL["revenue_by_country"]
+SALES_BY_DAY_SQL = REPORT_SQL["sales_by_day"]
+SALES_BY_ISO_WEEK_SQL = REPORT_SQL["sales_by_iso_week"]
+SALES_BY_MONTH_SQL = REPORT_SQL["sales_by_month"]
+SALES_BY_QUARTER_SQL = REPORT_SQL["sales_by_quarter"]
+SALES_BY_YEAR_SQL = REPORT_SQL["sales_by_year"]
+SALES_BY_PRICE_SEGMENT_SQL = REPORT_SQL["sales_by_price_segment"]
+REVENUE_BY_COUNTRY_MONTH_SQL = REPORT_SQL["revenue_by_country_month"]
+SEGMENT_REVENUE_BY_QUARTER_SQL = REPORT_SQL["segment_revenue_by_quarter"]
+TOP_CLIENTS_PER_COUNTRY_SQL = REPORT_SQL["top_clients_per_country"]

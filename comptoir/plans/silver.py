@@ -157,3 +157,51 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     return expanded.select(
         *[F.col(f"_raw_{c}").alias(c) for c in SALES_COLUMNS], "source_file", "reason"
     )
+
+
+# DuckDB statement of the silver rows, over views ``sales_feed`` and ``landing_files``
+# (a CTE prefix that later queries extend). It restates the rules above independently,
+# so tests can compare the Spark plan with it.
+SILVER_SALES_SQL = r"""
+WITH landed AS (
+  SELECT id_commande, date_commande, client, produit, pays, quantite, prix_unitaire_eur, montant_total_eur, source_file
+  FROM sales_feed
+  WHERE source_file IN (
+    SELECT regexp_extract(path, '[^/]*$', 0) FROM landing_files WHERE ends_with(regexp_extract(path, '[^/]*$', 0), '.csv'))
+),
+typed AS (
+  SELECT
+    id_commande,
+    CASE WHEN regexp_full_match(date_commande, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(date_commande, '%Y-%m-%d') AS DATE) END AS date_commande,
+    trim(client, ' ') AS client,
+    trim(produit, ' ') AS produit,
+    upper(trim(pays, ' ')) AS pays,
+    CASE WHEN regexp_full_match(quantite, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+         THEN TRY_CAST(regexp_extract(quantite, '^ *([+-]?[0-9]+)', 1) AS INTEGER) END AS quantite,
+    CASE WHEN regexp_full_match(prix_unitaire_eur, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+         THEN TRY_CAST(trim(prix_unitaire_eur, ' ') AS DOUBLE) END AS prix_unitaire_eur,
+    CASE WHEN regexp_full_match(montant_total_eur, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+         THEN TRY_CAST(trim(montant_total_eur, ' ') AS DOUBLE) END AS montant_total_eur,
+    source_file AS _source_file
+  FROM landed
+),
+valid AS (
+  SELECT * FROM typed
+  WHERE id_commande IS NOT NULL AND id_commande <> '' AND quantite > 0 AND prix_unitaire_eur > 0
+),
+silver AS (
+  SELECT id_commande, date_commande, client, produit, pays, quantite, prix_unitaire_eur, montant_total_eur, _source_file,
+         round(quantite * prix_unitaire_eur, 2) AS montant_brut,
+         CASE WHEN prix_unitaire_eur < 50 THEN 'Petit prix'
+              WHEN prix_unitaire_eur < 500 THEN 'Milieu de gamme' ELSE 'Premium' END AS segment_prix
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id_commande
+      ORDER BY date_commande ASC NULLS LAST, client ASC NULLS LAST, produit ASC NULLS LAST, pays ASC NULLS LAST,
+               quantite ASC NULLS LAST, prix_unitaire_eur ASC NULLS LAST, montant_total_eur ASC NULLS LAST,
+               _source_file ASC NULLS LAST) AS rn
+    FROM valid)
+  WHERE rn = 1
+)
+"""

@@ -120,3 +120,40 @@ def gold_fact_sales(spark: SparkSession, data_dir: str, *, at=None, layers: Laye
     run = _run(spark, data_dir, at, layers)
     table = write_fact(run.fact, layers)
     return read_table(spark, table, list(FACT_COLUMNS))
+
+
+# DuckDB statement of the star schema (extends the silver CTEs).
+def _star_sql() -> str:
+    from comptoir.plans.silver import SILVER_SALES_SQL
+
+    return SILVER_SALES_SQL + r""",
+dim_client AS (
+  SELECT CAST(dense_rank() OVER (ORDER BY client ASC NULLS FIRST) AS INTEGER) AS sk_client, client, max(pays) AS pays
+  FROM silver GROUP BY client
+),
+dim_product AS (
+  SELECT CAST(dense_rank() OVER (ORDER BY produit ASC NULLS FIRST) AS INTEGER) AS sk_produit, produit,
+         max(segment_prix) AS segment_prix
+  FROM silver GROUP BY produit
+),
+dim_date AS (
+  SELECT strftime(date_commande, '%Y%m%d') AS sk_date, date_commande,
+         CAST(year(date_commande) AS INTEGER) AS annee, CAST(quarter(date_commande) AS INTEGER) AS trimestre,
+         CAST(month(date_commande) AS INTEGER) AS mois, CAST(weekofyear(date_commande) AS INTEGER) AS semaine
+  FROM silver GROUP BY date_commande
+),
+fact AS (
+  SELECT s.id_commande, c.sk_client, p.sk_produit, strftime(s.date_commande, '%Y%m%d') AS sk_date,
+         s.quantite, s.prix_unitaire_eur, s.montant_total_eur, s.montant_brut
+  FROM silver s
+  LEFT JOIN dim_client c ON s.client = c.client
+  LEFT JOIN dim_product p ON s.produit = p.produit
+)
+"""
+
+
+STAR_SCHEMA_SQL = _star_sql()
+
+GOLD_DIM_CLIENT_SQL = STAR_SCHEMA_SQL + "SELECT sk_client, client, pays FROM dim_client"
+GOLD_DIM_PRODUCT_SQL = STAR_SCHEMA_SQL + "SELECT sk_produit, produit, segment_prix FROM dim_product"
+GOLD_DIM_DATE_SQL = STAR_SCHEMA_SQL + "SELECT * FROM dim_date"
