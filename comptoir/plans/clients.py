@@ -232,3 +232,79 @@ def entity_resolution(silver: DataFrame) -> DataFrame:
 def client_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probable duplicate customers, linked transitively through near-identical names."""
     return entity_resolution(SalesRun(spark, data_dir).silver)
+
+
+# DuckDB statements of the customer queries (extend the star-schema CTEs).
+def _clients_sql() -> dict[str, str]:
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    money = "sum(CAST(montant_total_eur AS DECIMAL(38,6)))"
+    first_last = f"""SELECT client, min(date_commande) AS first_order, max(date_commande) AS last_order,
+        CAST(count(*) AS BIGINT) AS n_orders, CAST(count(DISTINCT date_commande) AS BIGINT) AS active_days,
+        {money} AS revenue FROM silver WHERE client IS NOT NULL GROUP BY client"""
+    score = "CAST(5 - floor(5 * (row_number() OVER (ORDER BY {o}) - 1) / count(*) OVER ()) AS INTEGER)"
+    return {
+        "client_first_last_order": S + f", h AS ({first_last}) SELECT client, first_order, last_order, n_orders, active_days, CAST(revenue AS DOUBLE) AS revenue FROM h",
+        "new_clients_by_month": S + f""", h AS ({first_last}),
+            nm AS (SELECT CAST(year(first_order) AS INTEGER) AS annee, CAST(month(first_order) AS INTEGER) AS mois,
+                          count(*) AS n FROM h WHERE first_order IS NOT NULL GROUP BY 1, 2),
+            sp AS (SELECT CAST(year(h.first_order) AS INTEGER) AS annee, CAST(month(h.first_order) AS INTEGER) AS mois,
+                          sum(CAST(s.montant_total_eur AS DECIMAL(38,6))) AS r
+                   FROM h JOIN silver s ON s.client = h.client AND year(s.date_commande) = year(h.first_order)
+                        AND month(s.date_commande) = month(h.first_order) GROUP BY 1, 2)
+            SELECT nm.annee, nm.mois, CAST(nm.n AS BIGINT) AS n_new_clients, CAST(sp.r AS DOUBLE) AS first_month_revenue
+            FROM nm LEFT JOIN sp ON nm.annee = sp.annee AND nm.mois = sp.mois""",
+        "client_cohort_retention": S + """, act AS (
+              SELECT DISTINCT client, CAST(date_trunc('month', date_commande) AS DATE) AS m
+              FROM silver WHERE client IS NOT NULL AND date_commande IS NOT NULL),
+            co AS (SELECT client, min(m) AS cm FROM act GROUP BY 1),
+            t AS (SELECT co.cm AS cohort_month,
+                         CAST((year(a.m) * 12 + month(a.m)) - (year(co.cm) * 12 + month(co.cm)) AS INTEGER) AS months_since,
+                         count(*) AS n FROM act a JOIN co ON a.client = co.client GROUP BY 1, 2),
+            sz AS (SELECT cohort_month, n AS size FROM t WHERE months_since = 0)
+            SELECT t.cohort_month, t.months_since, CAST(sz.size AS BIGINT) AS cohort_size, CAST(t.n AS BIGINT) AS n_active,
+                   t.n / sz.size AS retention
+            FROM t JOIN sz ON t.cohort_month = sz.cohort_month""",
+        "client_rfm_scores": S + f""", h AS ({first_last}),
+            base AS (SELECT client, CAST((SELECT max(date_commande) + 1 FROM silver) - last_order AS INTEGER) AS recency_days,
+                            n_orders AS frequency, CAST(revenue AS DOUBLE) AS monetary FROM h WHERE last_order IS NOT NULL)
+            SELECT client, recency_days, frequency, monetary,
+                   {score.format(o="recency_days ASC, client")} AS r_score,
+                   {score.format(o="frequency DESC, client")} AS f_score,
+                   {score.format(o="monetary DESC NULLS LAST, client")} AS m_score
+            FROM base""",
+        "client_revenue_pareto": S + """, r AS (
+              SELECT c.client, sum(CAST(f.montant_total_eur AS DECIMAL(38,6))) AS rev
+              FROM fact f JOIN dim_client c ON f.sk_client = c.sk_client GROUP BY c.client),
+            k AS (SELECT client, rev,
+                         CAST(row_number() OVER (ORDER BY rev DESC NULLS LAST, client) AS INTEGER) AS revenue_rank,
+                         sum(rev) OVER (ORDER BY rev DESC NULLS LAST, client ROWS UNBOUNDED PRECEDING) AS run,
+                         sum(rev) OVER () AS tot FROM r)
+            SELECT client, revenue_rank, CAST(rev AS DOUBLE) AS chiffre_affaires,
+                   CASE WHEN tot <> 0 AND rev IS NOT NULL THEN CAST(rev AS DOUBLE) / CAST(tot AS DOUBLE) END AS share,
+                   CASE WHEN tot <> 0 AND rev IS NOT NULL THEN CAST(run AS DOUBLE) / CAST(tot AS DOUBLE) END AS cumulative_share,
+                   CASE WHEN tot IS NOT NULL AND tot <> 0
+                        THEN CAST(coalesce(run, 0) - coalesce(rev, 0) AS DOUBLE) / CAST(tot AS DOUBLE) < 0.8 ELSE false END AS top_80
+            FROM k""",
+        "client_multi_country": S + """, pc AS (
+              SELECT client, pays, count(*) AS n FROM silver WHERE client IS NOT NULL AND pays IS NOT NULL GROUP BY 1, 2),
+            g AS (SELECT client, list_sort(list(pays)) AS countries, max(pays) AS kept, sum(n) AS tot FROM pc GROUP BY 1)
+            SELECT g.client, CAST(len(g.countries) AS INTEGER) AS n_countries, g.countries, g.kept AS kept_country,
+                   CAST(g.tot - pc.n AS BIGINT) AS n_rows_other
+            FROM g JOIN pc ON g.client = pc.client AND g.kept = pc.pays WHERE len(g.countries) >= 2""",
+        "client_name_variants": S + r""", nm AS (SELECT client, count(*) AS n FROM silver WHERE client IS NOT NULL GROUP BY 1),
+            k AS (SELECT lower(trim(regexp_replace(client, '[\s\x{0B}\pZ\x{85}]+', ' ', 'g'), ' ')) AS name_key, client, n FROM nm)
+            SELECT name_key, CAST(count(*) AS INTEGER) AS n_variants, list_sort(list(client)) AS variants,
+                   CAST(sum(n) AS BIGINT) AS n_rows
+            FROM k GROUP BY 1 HAVING count(*) >= 2""",
+    }
+
+
+CLIENTS_SQL = _clients_sql()
+CLIENT_FIRST_LAST_ORDER_SQL = CLIENTS_SQL["client_first_last_order"]
+NEW_CLIENTS_BY_MONTH_SQL = CLIENTS_SQL["new_clients_by_month"]
+CLIENT_COHORT_RETENTION_SQL = CLIENTS_SQL["client_cohort_retention"]
+CLIENT_RFM_SCORES_SQL = CLIENTS_SQL["client_rfm_scores"]
+CLIENT_REVENUE_PARETO_SQL = CLIENTS_SQL["client_revenue_pareto"]
+CLIENT_MULTI_COUNTRY_SQL = CLIENTS_SQL["client_multi_country"]
+CLIENT_NAME_VARIANTS_SQL = CLIENTS_SQL["client_name_variants"]

@@ -81,3 +81,39 @@ def revenue_converted_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
     filled = daily_filled(latest_per_day(bronze_rates(run.payloads, run.at, keep_fetched_at=True)))
     return converted_asof(run.fact, run.dim_date, filled).orderBy("annee", "mois", "target_currency")
+
+
+# DuckDB statements of the conversions: the star-schema CTEs joined with the rate CTEs.
+def _conversion_sql() -> dict[str, str]:
+    from comptoir.plans.rates import CURRENT_RATES_CTE_SQL, RATE_HISTORY_CTE_SQL
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    def tail(cte: str) -> str:
+        return cte.strip()[len("WITH"):]
+
+    return {
+        "revenue_converted_current": S + ", " + tail(CURRENT_RATES_CTE_SQL) + """,
+            tc AS (SELECT c.client, CAST(sum(CAST(f.montant_total_eur AS DECIMAL(38,6))) AS DOUBLE) AS ca
+                   FROM fact f JOIN dim_client c ON f.sk_client = c.sk_client GROUP BY 1)
+            SELECT tc.client, r.target_currency, tc.ca AS chiffre_affaires, r.taux, tc.ca * r.taux AS revenue_converted
+            FROM tc CROSS JOIN cur_rates r""",
+        "revenue_converted_asof": S + ", " + tail(RATE_HISTORY_CTE_SQL) + """,
+            cur AS (SELECT * FROM per_day WHERE target_currency IN ('USD', 'GBP', 'CHF')),
+            span AS (SELECT target_currency, min(rate_date) AS lo, max(rate_date) AS hi FROM cur GROUP BY 1),
+            days AS (SELECT target_currency, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+            filled AS (SELECT d.day, d.target_currency, c.taux FROM days d
+                       ASOF JOIN cur c ON d.target_currency = c.target_currency AND d.day >= c.rate_date),
+            fd AS (SELECT d.date_commande, d.annee, d.mois, f.montant_total_eur AS m
+                   FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date),
+            codes AS (SELECT unnest(['USD', 'GBP', 'CHF']) AS c)
+            SELECT fd.annee, fd.mois, codes.c AS target_currency,
+                   CAST(sum(CAST(fd.m AS DECIMAL(38,6))) AS DOUBLE) AS revenue_eur, sum(fd.m * r.taux) AS revenue_converted,
+                   CAST(count_if(fd.m IS NOT NULL AND r.taux IS NULL) AS BIGINT) AS n_unconverted
+            FROM fd CROSS JOIN codes LEFT JOIN filled r ON r.day = fd.date_commande AND r.target_currency = codes.c
+            GROUP BY 1, 2, 3""",
+    }
+
+
+CONVERSION_SQL = _conversion_sql()
+REVENUE_CONVERTED_CURRENT_SQL = CONVERSION_SQL["revenue_converted_current"]
+REVENUE_CONVERTED_ASOF_SQL = CONVERSION_SQL["revenue_converted_asof"]

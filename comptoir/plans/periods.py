@@ -162,3 +162,66 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late sales lines arrive: silver lines per landing month and lateness band."""
     run = SalesRun(spark, data_dir)
     return lateness(run.silver, run.listing).orderBy("landing_month", "band")
+
+
+# DuckDB statements of the period queries (extend the star-schema CTEs).
+def _periods_sql() -> dict[str, str]:
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    monthly = """, m AS (
+          SELECT d.annee, d.mois, count(f.id_commande) AS nb, sum(CAST(f.montant_total_eur AS DECIMAL(38,6))) AS rev
+          FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date GROUP BY 1, 2)"""
+    return {
+        "running_revenue_by_month": S + monthly + """
+            SELECT annee, mois, CAST(rev AS DOUBLE) AS chiffre_affaires,
+                   CAST(sum(rev) OVER (PARTITION BY annee ORDER BY mois ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS ytd_revenue,
+                   CAST(sum(nb) OVER (PARTITION BY annee ORDER BY mois ROWS UNBOUNDED PRECEDING) AS BIGINT) AS ytd_orders
+            FROM m""",
+        "revenue_growth_yoy": S + monthly + """, md AS (SELECT annee, mois, CAST(rev AS DOUBLE) AS ca FROM m)
+            SELECT a.annee, a.mois, a.ca AS chiffre_affaires, b.ca AS prev_year_revenue,
+                   CASE WHEN b.ca <> 0 THEN a.ca / b.ca - 1 END AS growth
+            FROM md a LEFT JOIN md b ON b.annee = a.annee - 1 AND b.mois = a.mois""",
+        "weekday_sales_profile": S + """
+            SELECT CAST(isodow(d.date_commande) AS INTEGER) AS iso_weekday, CAST(count(f.id_commande) AS BIGINT) AS nb_commandes,
+                   CAST(sum(CAST(f.montant_total_eur AS DECIMAL(38,6))) AS DOUBLE) AS chiffre_affaires,
+                   CASE WHEN count(f.montant_total_eur) > 0
+                        THEN CAST(sum(CAST(f.montant_total_eur AS DECIMAL(38,6))) AS DOUBLE) / count(f.montant_total_eur) END
+                   AS avg_order_value
+            FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date GROUP BY 1""",
+        "sales_anomaly_days": S + """, dd AS (
+              SELECT d.date_commande, CAST(sum(CAST(f.montant_total_eur AS DECIMAL(38,6))) AS DOUBLE) AS ca
+              FROM fact f JOIN dim_date d ON f.sk_date = d.sk_date GROUP BY 1),
+            x AS (SELECT date_commande, ca, count(*) OVER w AS n, avg(ca) OVER w AS mu, stddev_samp(ca) OVER w AS sd
+                  FROM dd WHERE ca IS NOT NULL
+                  WINDOW w AS (ORDER BY date_commande RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+            SELECT date_commande, ca AS chiffre_affaires, mu AS baseline_mean, sd AS baseline_std, (ca - mu) / sd AS z
+            FROM x WHERE n >= 7 AND sd > 0 AND abs((ca - mu) / sd) > 3""",
+        "calendar_dimension_filled": S + """, c AS (
+              SELECT date_commande, count(*) AS n FROM silver WHERE date_commande IS NOT NULL GROUP BY 1),
+            days AS (SELECT CAST(unnest(generate_series((SELECT min(date_commande) FROM c), (SELECT max(date_commande) FROM c),
+                                                        INTERVAL 1 DAY)) AS DATE) AS d)
+            SELECT strftime(d, '%Y%m%d') AS sk_date, d AS date_commande, CAST(year(d) AS INTEGER) AS annee,
+                   CAST(quarter(d) AS INTEGER) AS trimestre, CAST(month(d) AS INTEGER) AS mois,
+                   CAST(weekofyear(d) AS INTEGER) AS semaine, CAST(isodow(d) AS INTEGER) AS iso_weekday,
+                   CAST(coalesce(c.n, 0) AS BIGINT) AS n_orders, coalesce(c.n, 0) > 0 AS has_sales
+            FROM days LEFT JOIN c ON c.date_commande = days.d""",
+        "late_rows_report": S + """, l AS (
+              SELECT regexp_extract(path, '[^/]*$', 0) AS f, CAST(timezone('UTC', modified_at) AS DATE) AS landed_date
+              FROM landing_files),
+            r AS (SELECT s.date_commande, l.landed_date, CAST(l.landed_date - s.date_commande AS INTEGER) AS lag
+                  FROM silver s JOIN l ON l.f = s._source_file),
+            b AS (SELECT *, CASE WHEN date_commande IS NULL THEN 'no_date' WHEN lag < 0 THEN 'future' WHEN lag <= 7 THEN '0-7'
+                                 WHEN lag <= 30 THEN '8-30' WHEN lag <= 365 THEN '31-365' ELSE 'over_365' END AS band FROM r)
+            SELECT CAST(date_trunc('month', landed_date) AS DATE) AS landing_month, band, CAST(count(*) AS BIGINT) AS n_rows,
+                   CAST(max(lag) AS INTEGER) AS max_lag_days
+            FROM b GROUP BY 1, 2""",
+    }
+
+
+PERIODS_SQL = _periods_sql()
+RUNNING_REVENUE_BY_MONTH_SQL = PERIODS_SQL["running_revenue_by_month"]
+REVENUE_GROWTH_YOY_SQL = PERIODS_SQL["revenue_growth_yoy"]
+WEEKDAY_SALES_PROFILE_SQL = PERIODS_SQL["weekday_sales_profile"]
+SALES_ANOMALY_DAYS_SQL = PERIODS_SQL["sales_anomaly_days"]
+CALENDAR_DIMENSION_FILLED_SQL = PERIODS_SQL["calendar_dimension_filled"]
+LATE_ROWS_REPORT_SQL = PERIODS_SQL["late_rows_report"]

@@ -130,3 +130,35 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
              t("gold", "dim_date"), t("gold", "fact_ventes"), t("bronze", "taux_change_raw")]
     counts = row_counts(spark, names)
     return counts.withColumn("table_name", F.regexp_replace("table_name", "^" + layers.prefix, ""))
+
+
+# DuckDB statements of the row counts: the star-schema CTEs with the rate CTEs.
+def _counts_sql() -> dict[str, str]:
+    from comptoir.plans.rates import CURRENT_RATES_CTE_SQL
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    ctes = S + ", " + CURRENT_RATES_CTE_SQL.strip()[len("WITH"):]
+    parts = {
+        "bronze.ventes_raw": "landed",
+        "bronze.taux_change_raw": "history",
+        "silver.ventes_clean": "silver",
+        "silver.taux_change": "cur_rates",
+        "gold.dim_client": "dim_client",
+        "gold.dim_produit": "dim_product",
+        "gold.dim_date": "dim_date",
+        "gold.fact_ventes": "fact",
+    }
+
+    def union(names):
+        return " UNION ALL ".join(
+            f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM {parts[t]}" for t in names
+        )
+
+    load = ["bronze.ventes_raw", "silver.ventes_clean", "gold.dim_client", "gold.dim_produit", "gold.dim_date",
+            "gold.fact_ventes", "bronze.taux_change_raw"]
+    return {"sales_medallion_refresh": ctes + union(parts), "load_row_counts": ctes + union(load)}
+
+
+COUNTS_SQL = _counts_sql()
+SALES_MEDALLION_REFRESH_SQL = COUNTS_SQL["sales_medallion_refresh"]
+LOAD_ROW_COUNTS_SQL = COUNTS_SQL["load_row_counts"]
