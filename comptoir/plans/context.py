@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.session import as_utc
+from comptoir.session import as_utc, materialize, spread_narrow_scan
 from comptoir.sources.catalog import Layers
 from comptoir.sources.landing import landed_sales_lines, read_landing_listing, read_sales_feed
 from comptoir.sources.rates import read_rate_payloads
@@ -49,7 +49,7 @@ class SalesRun:
     @cached_property
     def lines(self) -> DataFrame:
         """Landed lines of finished .csv files."""
-        return landed_sales_lines(self.feed, self.listing)
+        return spread_narrow_scan(landed_sales_lines(self.feed, self.listing))
 
     # layers -----------------------------------------------------------------
     @cached_property
@@ -60,9 +60,11 @@ class SalesRun:
 
     @cached_property
     def silver(self) -> DataFrame:
+        """Silver rows, written once to the checkpoint folder: the dimensions, the fact
+        and the reports of a run all read them back instead of re-typing the raw lines."""
         from comptoir.plans.silver import silver_sales
 
-        return silver_sales(self.bronze, self.at)
+        return materialize(silver_sales(self.bronze, self.at))
 
     @cached_property
     def dim_client(self) -> DataFrame:

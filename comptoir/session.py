@@ -25,17 +25,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by writing it to the shared checkpoint folder.
+    """Cut the lineage of ``df`` by writing it as Parquet to a new folder under the
+    shared checkpoint root and reading it back.
 
-    Used where a plan holds values that are not reproducible between two
-    evaluations (sampled range bounds, per-partition row positions), so every
-    later reader sees the same rows.
-    """
+    Used where a plan holds values that are not reproducible between two evaluations
+    (sampled range bounds, per-partition row positions) and where several later jobs
+    read the same intermediate rows. Parquet keeps the copy columnar, so readers prune
+    columns and push filters, and it survives the loss of the executors that wrote it."""
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(spark).rstrip('/')}/cut-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has task slots.
+
+    A large input read from many files already has plenty of partitions and is left
+    as it is; a small input held in one unsplittable file (one Parquet row group)
+    would otherwise be parsed by a single task while the other cores idle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def run_scope_dir(spark: SparkSession, name: str) -> str:
