@@ -126,6 +126,25 @@ def silver_sales_clean(spark: SparkSession, data_dir: str, *, at=None, layers: L
     return read_table(spark, table, list(SILVER_COLUMNS))
 
 
+# Largest number of copies of one folded line expanded by a single task.
+COPIES_PER_CHUNK = 100_000
+
+
+def expand_copies(folded: DataFrame, count_col: str = "_copies") -> DataFrame:
+    """One row per copy of each folded row. A row standing for many copies is first cut
+    into chunks of at most ``COPIES_PER_CHUNK`` copies, the chunks are rebalanced across
+    tasks, and each chunk is expanded where it lands, so no task emits all copies of a
+    line that makes up a large share of the input."""
+    n = F.col(count_col)
+    chunks = folded.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - F.lit(1)) / F.lit(COPIES_PER_CHUNK)).cast("int")))
+    ).withColumn("_in_chunk", F.least(F.lit(COPIES_PER_CHUNK), n - F.col("_chunk") * F.lit(COPIES_PER_CHUNK)))
+    spread = chunks.hint("rebalance")
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_in_chunk")))).drop(
+        "_chunk", "_in_chunk", "_copy"
+    )
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every landed line that does not become the silver row of its id, with the
     first reason it was refused.
@@ -153,8 +172,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     )
     duplicates = marked.filter(F.col("_copies") > 0).withColumn("reason", F.lit("duplicate_id"))
     refused = invalid.unionByName(duplicates.select(*invalid.columns))
-    expanded = refused.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return expanded.select(
+    return expand_copies(refused).select(
         *[F.col(f"_raw_{c}").alias(c) for c in SALES_COLUMNS], "source_file", "reason"
     )
 
