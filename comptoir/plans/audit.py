@@ -325,3 +325,46 @@ FROM r WHERE status <> 'match'
 PREVIEW_ROWS_SQL = _star() + """
 SELECT id_commande, client, montant_total_eur, segment_prix FROM silver ORDER BY id_commande LIMIT 5
 """
+
+
+def discounts(silver: DataFrame) -> DataFrame:
+    """Per order month and the line's own price segment: lines, discounted lines (stated
+    total below the gross amount by more than half a cent), gross and stated revenue
+    (exact) and the mean implied discount of the discounted lines."""
+    rows = silver.filter(F.col("date_commande").isNotNull() & F.col("montant_total_eur").isNotNull() & (F.col("montant_brut") > 0))
+    discounted = F.col("montant_total_eur") < F.col("montant_brut") - F.lit(0.005)
+    implied = F.lit(1.0) - F.col("montant_total_eur") / F.col("montant_brut")
+    out = rows.groupBy(
+        F.year("date_commande").alias("annee"), F.month("date_commande").alias("mois"), "segment_prix"
+    ).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(discounted).alias("n_discounted"),
+        F.sum(F.col("montant_brut").try_cast("decimal(38,6)")).alias("gross_revenue"),
+        F.sum(F.col("montant_total_eur").try_cast("decimal(38,6)")).alias("stated_revenue"),
+        F.avg(F.when(discounted, implied)).alias("mean_discount"),
+    )
+    return out.select(
+        "annee", "mois", "segment_prix", "n_lines", "n_discounted",
+        F.col("gross_revenue").cast("double").alias("gross_revenue"),
+        F.col("stated_revenue").cast("double").alias("stated_revenue"),
+        (F.col("gross_revenue") - F.col("stated_revenue")).cast("double").alias("discount_amount"),
+        "mean_discount",
+    )
+
+
+def discount_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts granted per month and price segment, from stated totals against gross."""
+    return discounts(SalesRun(spark, data_dir).silver).orderBy("annee", "mois", "segment_prix")
+
+
+DISCOUNT_BY_SEGMENT_MONTH_SQL = _star() + """
+SELECT CAST(year(date_commande) AS INTEGER) AS annee, CAST(month(date_commande) AS INTEGER) AS mois, segment_prix,
+       CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count_if(montant_total_eur < montant_brut - 0.005) AS BIGINT) AS n_discounted,
+       CAST(sum(CAST(montant_brut AS DECIMAL(38,6))) AS DOUBLE) AS gross_revenue,
+       CAST(sum(CAST(montant_total_eur AS DECIMAL(38,6))) AS DOUBLE) AS stated_revenue,
+       CAST(sum(CAST(montant_brut AS DECIMAL(38,6))) - sum(CAST(montant_total_eur AS DECIMAL(38,6))) AS DOUBLE) AS discount_amount,
+       avg(CASE WHEN montant_total_eur < montant_brut - 0.005 THEN 1 - montant_total_eur / montant_brut END) AS mean_discount
+FROM silver WHERE date_commande IS NOT NULL AND montant_total_eur IS NOT NULL AND montant_brut > 0
+GROUP BY 1, 2, 3
+"""

@@ -225,3 +225,61 @@ WEEKDAY_SALES_PROFILE_SQL = PERIODS_SQL["weekday_sales_profile"]
 SALES_ANOMALY_DAYS_SQL = PERIODS_SQL["sales_anomaly_days"]
 CALENDAR_DIMENSION_FILLED_SQL = PERIODS_SQL["calendar_dimension_filled"]
 LATE_ROWS_REPORT_SQL = PERIODS_SQL["late_rows_report"]
+
+
+def restatement(silver: DataFrame, listing: DataFrame) -> DataFrame:
+    """Revenue of each order month as known after each landing month.
+
+    Silver rows are attributed to the landing month of their file; per order month the
+    exact revenue is accumulated over landing months (a window per order month, whose
+    rows are bounded by the number of landing months), and compared with the final value."""
+    landed = listing.select(F.col("file_name").alias("_source_file"), month_start(utc_date("modified_at")).alias("landing_month"))
+    rows = silver.filter(F.col("date_commande").isNotNull()).select(
+        month_start("date_commande").alias("order_month"), "_source_file", "montant_total_eur"
+    ).join(landed, "_source_file")
+    per = rows.groupBy("order_month", "landing_month").agg(
+        F.count(F.lit(1)).alias("n_lines"), exact_sum("montant_total_eur").alias("_rev")
+    )
+    upto = Window.partitionBy("order_month").orderBy("landing_month").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("order_month")
+    out = per.select(
+        "order_month",
+        "landing_month",
+        "n_lines",
+        F.sum("n_lines").over(upto).alias("n_lines_known"),
+        F.sum("_rev").over(upto).alias("revenue_known"),
+        F.sum("_rev").over(whole).alias("revenue_final"),
+    )
+    return out.select(
+        "order_month", "landing_month", "n_lines", F.col("n_lines_known").cast("bigint").alias("n_lines_known"),
+        F.col("revenue_known").cast("double").alias("revenue_known"),
+        ratio(F.col("revenue_known"), F.col("revenue_final")).alias("share_of_final"),
+    )
+
+
+def revenue_restatement_by_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each order month's revenue grows as later files land."""
+    run = SalesRun(spark, data_dir)
+    return restatement(run.silver, run.listing).orderBy("order_month", "landing_month")
+
+
+def _restatement_sql() -> str:
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    return S + """, l AS (
+          SELECT regexp_extract(path, '[^/]*$', 0) AS f,
+                 CAST(date_trunc('month', CAST(timezone('UTC', modified_at) AS DATE)) AS DATE) AS landing_month
+          FROM landing_files),
+        per AS (SELECT CAST(date_trunc('month', s.date_commande) AS DATE) AS order_month, l.landing_month,
+                       count(*) AS n, sum(CAST(s.montant_total_eur AS DECIMAL(38,6))) AS rev
+                FROM silver s JOIN l ON l.f = s._source_file WHERE s.date_commande IS NOT NULL GROUP BY 1, 2),
+        w AS (SELECT order_month, landing_month, n,
+                     sum(n) OVER (PARTITION BY order_month ORDER BY landing_month ROWS UNBOUNDED PRECEDING) AS nk,
+                     sum(rev) OVER (PARTITION BY order_month ORDER BY landing_month ROWS UNBOUNDED PRECEDING) AS rk,
+                     sum(rev) OVER (PARTITION BY order_month) AS rf FROM per)
+        SELECT order_month, landing_month, CAST(n AS BIGINT) AS n_lines, CAST(nk AS BIGINT) AS n_lines_known,
+               CAST(rk AS DOUBLE) AS revenue_known, CASE WHEN rf <> 0 THEN CAST(rk AS DOUBLE) / CAST(rf AS DOUBLE) END AS share_of_final
+        FROM w"""
+
+
+REVENUE_RESTATEMENT_BY_LANDING_SQL = _restatement_sql()
