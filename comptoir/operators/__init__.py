@@ -2,6 +2,18 @@
 DataFrame; none reads or writes storage."""
 
 from comptoir.operators.aggregate import count_and_revenue, group_max, publish_revenue
+from comptoir.operators.basic import (
+    count_distinct_keys,
+    count_rows,
+    distinct_values,
+    filter_in_list,
+    filter_not_null,
+    filter_positive,
+    join_star,
+    limit_rows,
+    project_columns,
+    sort_descending,
+)
 from comptoir.operators.dedup import first_per_key, ordering
 from comptoir.operators.keys import (
     dense_surrogate_key,
@@ -20,6 +32,16 @@ from comptoir.operators.quality import (
 from comptoir.operators.ranking import top_k_within
 
 __all__ = [
+    "count_distinct_keys",
+    "count_rows",
+    "distinct_values",
+    "filter_in_list",
+    "filter_not_null",
+    "filter_positive",
+    "join_star",
+    "limit_rows",
+    "project_columns",
+    "sort_descending",
     "QualityGateError",
     "Rule",
     "count_and_revenue",

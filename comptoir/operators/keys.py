@@ -100,7 +100,12 @@ def extend_surrogate_keys(
     return kept.unionByName(added)
 
 
-def unique_row_key(df: DataFrame, name: str) -> DataFrame:
-    """A bigint unique within the frame, computed inside each task without a shuffle.
-    Values are not consecutive and not stable across runs."""
-    return df.withColumn(name, F.monotonically_increasing_id())
+def unique_row_key(df: DataFrame, name: str, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """A bigint unique within the frame.
+
+    Without ``order_by`` it is computed inside each task without a shuffle; values are
+    then not consecutive and not stable across runs. With an ordering that makes rows
+    unique, the key is the row's 1-based position under it, reproducible across runs."""
+    if order_by is None:
+        return df.withColumn(name, F.monotonically_increasing_id())
+    return ordered_positions(df, order_by, name).withColumn(name, F.col(name).cast("bigint"))

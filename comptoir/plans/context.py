@@ -95,3 +95,34 @@ class SalesRun:
         from comptoir.plans.rates import bronze_rates
 
         return bronze_rates(self.payloads, self.at)
+
+
+class CatalogRun(SalesRun):
+    """A run over the tables a previous build wrote (``plans.pipeline.run_sales_build``):
+    silver, the dimensions and the fact are read from the catalog instead of being
+    derived again, so reports cost one scan of the gold tables."""
+
+    def _table(self, layer: str, name: str) -> DataFrame:
+        return self.spark.table(self.layers.table(layer, name))
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return self._table("silver", "ventes_clean")
+
+    @cached_property
+    def dim_client(self) -> DataFrame:
+        return self._table("gold", "dim_client")
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return self._table("gold", "dim_produit")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._table("gold", "dim_date")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        from comptoir.plans.star import FACT_COLUMNS
+
+        return self._table("gold", "fact_ventes").select(*FACT_COLUMNS)

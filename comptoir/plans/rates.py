@@ -48,6 +48,28 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     return p.withColumn("problem", problem).withColumn("usable", F.col("problem").isNull())
 
 
+class UnusablePayloadError(ValueError):
+    """Raised by ``require_usable`` when a batch holds responses that cannot be used."""
+
+
+def require_usable(payloads: DataFrame, shown: int = 20) -> DataFrame:
+    """Fail on a batch holding any unusable response, naming the problems found (with
+    up to ``shown`` payload ids per problem); return the classified batch otherwise.
+    Only the per-problem summary (one row per problem kind) reaches the Spark driver."""
+    from comptoir.operators.ranking import top_k_within
+
+    classified = classify_payloads(payloads)
+    bad = classified.filter(~F.col("usable")).select("problem", "payload_id")
+    counts = {r.problem: r.n for r in bad.groupBy("problem").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if counts:
+        examples: dict[str, list] = {}
+        for r in top_k_within(bad, ["problem"], [F.col("payload_id").asc()], shown, "_r").collect():
+            examples.setdefault(r.problem, []).append(r.payload_id)
+        lines = [f"{p}: {n} response(s), e.g. {sorted(examples.get(p, []))}" for p, n in sorted(counts.items())]
+        raise UnusablePayloadError("unusable rate responses:\n" + "\n".join(lines))
+    return classified
+
+
 def loadable_payloads(payloads: DataFrame) -> DataFrame:
     """Responses that are flattened into the history: status 200 and a JSON object
     holding a text date and a rates object (other defects are kept and visible)."""

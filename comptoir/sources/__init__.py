@@ -8,6 +8,7 @@ from comptoir.sources.catalog import (
     sink_append,
     sink_overwrite,
     sink_partitioned,
+    sink_query,
     table_row_count,
 )
 from comptoir.sources.landing import (
@@ -37,5 +38,6 @@ __all__ = [
     "sink_append",
     "sink_overwrite",
     "sink_partitioned",
+    "sink_query",
     "table_row_count",
 ]

@@ -49,6 +49,11 @@ def sink_overwrite(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(table)
 
 
+def sink_query(spark: SparkSession, sql: str, table: str, fmt: str = "parquet") -> None:
+    """Create or replace ``table``, schema included, from the result of a SQL query."""
+    sink_overwrite(spark.sql(sql), table, fmt)
+
+
 def sink_append(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     """Add rows to a table, creating it on first use."""
     df.write.format(fmt).mode("append").saveAsTable(table)

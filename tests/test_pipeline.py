@@ -57,3 +57,16 @@ def test_merge_in_one_batch_or_file_by_file(spark):
     a = sorted(tuple(r) for r in whole.result().collect())
     b = sorted(tuple(r) for r in stepwise.result().collect())
     assert a == b and len(a) > 0
+
+
+def test_reports_over_written_tables_match_derived(spark):
+    from comptoir.plans.context import CatalogRun
+    from comptoir.plans.reports import sales_over_time, top_clients
+
+    layers = Layers(prefix=f"c{uuid.uuid4().hex[:6]}_")
+    run_sales_build(spark, data_dir("sf0.001"), layers=layers, stop_on_failure=False)
+    stored = CatalogRun(spark, data_dir("sf0.001"), layers=layers)
+    derived = SalesRun(spark, data_dir("sf0.001"))
+    assert top_clients(stored.fact, stored.dim_client).collect() == top_clients(derived.fact, derived.dim_client).collect()
+    a = sales_over_time(stored.fact, stored.dim_date, "week").collect()
+    assert a == sales_over_time(derived.fact, derived.dim_date, "week").collect()
