@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.plans.context import SalesRun
-from comptoir.plans.reports import _by_key
 
 HORIZON_MONTHS = 3
 MIN_HISTORY_MONTHS = 3

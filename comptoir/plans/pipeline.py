@@ -23,7 +23,6 @@ from comptoir.plans.reports import top_clients
 from comptoir.plans.silver import SILVER_COLUMNS, silver_sales
 from comptoir.plans.star import (
     DIM_CLIENT_COLUMNS,
-    DIM_DATE_COLUMNS,
     DIM_PRODUCT_COLUMNS,
     FACT_COLUMNS,
     dim_client,
