@@ -79,11 +79,19 @@ def loadable_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def rate_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every response with ``usable``, the ``problem`` that makes it unusable and its
-    number of rates."""
-    run = SalesRun(spark, data_dir)
-    return classify_payloads(run.payloads).select("payload_id", "fetched_at", "usable", "problem", "n_rates")
+QUARANTINE_COLUMNS = ("payload_id", "fetched_at", "usable", "problem", "n_rates")
+
+
+def rate_payload_quarantine(spark: SparkSession, data_dir: str, *, layers: Layers = Layers()) -> DataFrame:
+    """Classify every response (``usable``, the ``problem`` that makes it unusable, its
+    number of rates), write the refused ones with their status and body to
+    ``bronze.taux_change_quarantine``, and return the classification."""
+    run = SalesRun(spark, data_dir, layers=layers)
+    create_layers(spark, layers)
+    classified = classify_payloads(run.payloads)
+    refused = classified.filter(~F.col("usable")).select(*QUARANTINE_COLUMNS, "http_status", "body")
+    sink_overwrite(refused, layers.table("bronze", "taux_change_quarantine"), layers.fmt)
+    return classified.select(*QUARANTINE_COLUMNS)
 
 
 # history and current rates -----------------------------------------------------------

@@ -70,3 +70,18 @@ def test_reports_over_written_tables_match_derived(spark):
     assert top_clients(stored.fact, stored.dim_client).collect() == top_clients(derived.fact, derived.dim_client).collect()
     a = sales_over_time(stored.fact, stored.dim_date, "week").collect()
     assert a == sales_over_time(derived.fact, derived.dim_date, "week").collect()
+
+
+def test_maintained_dimension_never_renumbers(spark):
+    from comptoir.plans.incremental import maintain_dimension
+
+    create_layers(spark)
+    table = f"gold.dim_client_case_{uuid.uuid4().hex[:6]}"
+    first = spark.createDataFrame([("b", "FR"), ("d", "IT"), (None, "ES")], "client string, pays string")
+    keys1 = {r.client: r.sk_client for r in maintain_dimension(spark, first, "client", table).collect()}
+    assert keys1 == {None: 1, "b": 2, "d": 3}
+    later = first.unionByName(spark.createDataFrame([("a", "DE"), ("c", "FR"), ("d", "ZZ")], "client string, pays string"))
+    keys2 = {r.client: (r.sk_client, r.pays) for r in maintain_dimension(spark, later, "client", table).collect()}
+    assert keys2 == {None: (1, "ES"), "b": (2, "FR"), "d": (3, "ZZ"), "a": (4, "DE"), "c": (5, "FR")}
+    again = {r.client: r.sk_client for r in maintain_dimension(spark, later, "client", table).collect()}
+    assert again == {k: v[0] for k, v in keys2.items()}
