@@ -26,6 +26,11 @@ SALES_COLUMNS = (
 
 LANDED_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SALES_COLUMNS])
 
+# An unquoted empty field is a missing value (NULL); a quoted empty field ("") is an
+# empty text. Spark's reader maps both to NULL when the null marker is the empty string,
+# so the null marker is set to a control character that never occurs in sales files.
+CSV_NULL_MARKER = "\u0001"
+
 # Only finished CSV uploads are sales files; '.part' and '.crc' objects are not.
 SALES_FILE_SUFFIX = ".csv"
 
@@ -39,11 +44,13 @@ def file_name_of(path: Column | str) -> Column:
 def scan_landed_csv(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
     """Read every ``*.csv`` file of a landing folder as all-text lines.
 
-    Quotes are honoured, an empty field becomes NULL, and each line carries the name
-    of the file it came from. The scan is split across tasks like any file source."""
+    Quotes are honoured, an unquoted empty field becomes NULL while a quoted one stays
+    an empty text, and each line carries the name of the file it came from. The scan is
+    split across tasks like any file source."""
     reader = (
         spark.read.schema(LANDED_SCHEMA)
         .option("header", True)
+        .option("nullValue", CSV_NULL_MARKER)
         .option("mode", "PERMISSIVE")
         .option("pathGlobFilter", "*" + SALES_FILE_SUFFIX)
         .option("recursiveFileLookup", recursive)
