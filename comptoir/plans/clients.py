@@ -114,12 +114,13 @@ def rfm_scores(history: DataFrame, ref_date=None) -> DataFrame:
     return m.select("client", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
-def client_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value per customer, scored 1 to 5 by quintile."""
-    # ref_date defaults to the day after the greatest silver order date
+def client_rfm_scores(spark: SparkSession, data_dir: str, ref_date=None) -> DataFrame:
+    """Recency, frequency and monetary value per customer, scored 1 to 5 by quintile.
+    ``ref_date`` defaults to the day after the greatest silver order date."""
     run = SalesRun(spark, data_dir)
-    ref = run.silver.agg(F.date_add(F.max("date_commande"), 1)).first()[0]
-    return rfm_scores(first_last_orders(run.silver), ref)
+    if ref_date is None:
+        ref_date = run.silver.agg(F.date_add(F.max("date_commande"), 1)).first()[0]
+    return rfm_scores(first_last_orders(run.silver), ref_date)
 
 
 def pareto(per_client: DataFrame) -> DataFrame:
