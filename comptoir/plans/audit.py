@@ -368,3 +368,37 @@ SELECT CAST(year(date_commande) AS INTEGER) AS annee, CAST(month(date_commande)
 FROM silver WHERE date_commande IS NOT NULL AND montant_total_eur IS NOT NULL AND montant_brut > 0
 GROUP BY 1, 2, 3
 """
+
+
+def arrival_lag(silver: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per landed file: silver lines with an order date, and the least, mean and greatest
+    number of days between the order dates and the file's landing day (UTC), with the
+    lines more than 30 days old when they landed."""
+    from comptoir.functions.calendar import utc_date
+
+    landed = listing.select(F.col("file_name").alias("_source_file"), "modified_at", utc_date("modified_at").alias("_day"))
+    rows = silver.filter(F.col("date_commande").isNotNull()).select("_source_file", "date_commande").join(landed, "_source_file")
+    lag = F.datediff("_day", "date_commande")
+    return rows.groupBy(F.col("_source_file").alias("source_file"), F.col("modified_at").alias("landed_at")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min(lag).alias("min_lag_days"),
+        F.avg(lag).alias("mean_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag > 30).alias("n_older_than_30_days"),
+    )
+
+
+def file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the orders of each landed file were when it landed."""
+    run = SalesRun(spark, data_dir)
+    return arrival_lag(run.silver, run.listing).orderBy("landed_at", "source_file")
+
+
+FILE_ARRIVAL_LAG_SQL = _star() + """, l AS (
+  SELECT regexp_extract(path, '[^/]*$', 0) AS f, modified_at, CAST(timezone('UTC', modified_at) AS DATE) AS d FROM landing_files)
+SELECT s._source_file AS source_file, l.modified_at AS landed_at, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(min(l.d - s.date_commande) AS INTEGER) AS min_lag_days, avg(l.d - s.date_commande) AS mean_lag_days,
+       CAST(max(l.d - s.date_commande) AS INTEGER) AS max_lag_days,
+       CAST(count_if(l.d - s.date_commande > 30) AS BIGINT) AS n_older_than_30_days
+FROM silver s JOIN l ON l.f = s._source_file WHERE s.date_commande IS NOT NULL GROUP BY 1, 2
+"""

@@ -3,7 +3,7 @@ revenue concentration, country conflicts, split names and probable duplicates.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.calendar import month_start
@@ -14,6 +14,7 @@ from comptoir.operators.graph import connected_components
 from comptoir.operators.keys import ordered_positions
 from comptoir.plans.context import SalesRun
 from comptoir.plans.reports import client_revenue, revenue_desc
+from comptoir.session import materialize
 
 # Names shorter than this are only linked when their keys are equal.
 FUZZY_MIN_KEY_LENGTH = 8
@@ -98,11 +99,13 @@ def rfm_scores(history: DataFrame, ref_date=None) -> DataFrame:
         ref = rows.agg(F.date_add(F.max("last_order"), 1)).first()[0]
     else:
         ref = ref_date
-    base = rows.select(
-        "client",
-        F.datediff(F.lit(ref), "last_order").cast("int").alias("recency_days"),
-        F.col("n_orders").alias("frequency"),
-        F.col("revenue").cast("double").alias("monetary"),
+    base = materialize(
+        rows.select(
+            "client",
+            F.datediff(F.lit(ref), "last_order").cast("int").alias("recency_days"),
+            F.col("n_orders").alias("frequency"),
+            F.col("revenue").cast("double").alias("monetary"),
+        )
     )
     n = base.count()
     if n == 0:
@@ -126,8 +129,9 @@ def client_rfm_scores(spark: SparkSession, data_dir: str, ref_date=None) -> Data
 def pareto(per_client: DataFrame) -> DataFrame:
     """Rank, share and cumulative share of total revenue per customer; ``top_80``
     marks customers reached before 80 % of revenue is accumulated."""
-    total = per_client.agg(F.sum("chiffre_affaires")).first()[0]
     ranked = ordered_positions(per_client, revenue_desc("client"), "revenue_rank", running=["chiffre_affaires"])
+    # the ranked rows are read back from their cut, so the total costs one small scan
+    total = ranked.agg(F.sum("chiffre_affaires")).first()[0]
     T = F.lit(total).cast("decimal(38,6)") if total is not None else F.lit(None).cast("decimal(38,6)")
     valid_total = T.isNotNull() & (T != 0)
     rev = F.col("chiffre_affaires")
@@ -309,3 +313,85 @@ CLIENT_RFM_SCORES_SQL = CLIENTS_SQL["client_rfm_scores"]
 CLIENT_REVENUE_PARETO_SQL = CLIENTS_SQL["client_revenue_pareto"]
 CLIENT_MULTI_COUNTRY_SQL = CLIENTS_SQL["client_multi_country"]
 CLIENT_NAME_VARIANTS_SQL = CLIENTS_SQL["client_name_variants"]
+
+
+# Days without an order after which a customer counts as churned.
+CHURN_DAYS = 90
+
+
+def _month_end_events(spans: DataFrame, start, end, kind: str) -> DataFrame:
+    """+1 on the first month end on or after ``start``, -1 on the first month end after
+    ``end`` (none when ``end`` is NULL, an open interval); empty intervals are dropped."""
+    on, off = F.last_day(start), F.when(end.isNotNull(), F.last_day(F.date_add(end, 1)))
+    rows = spans.select(on.alias("_on"), off.alias("_off"), end.alias("_end")).filter(
+        F.col("_end").isNull() | (F.col("_on") <= F.col("_end"))
+    )
+    pairs = F.array(
+        F.struct(F.col("_on").alias("month_end"), F.lit(1).alias("d")),
+        F.struct(F.col("_off").alias("month_end"), F.lit(-1).alias("d")),
+    )
+    return rows.select(F.inline(pairs)).filter(F.col("month_end").isNotNull()).withColumn("kind", F.lit(kind))
+
+
+def churn_monthly(silver: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Per month end between the first and last order month: customers active (last
+    order at most ``churn_days`` days before the month end) and churned (older).
+
+    Between two consecutive order days of a customer (distinct days, so the window per
+    customer is bounded by the calendar) the customer is active, then churned; each such
+    interval becomes +1 / -1 events on month ends, summed with a running total over the
+    months, a series bounded by the calendar. No customer-by-month grid is built."""
+    days = silver.filter(F.col("client").isNotNull() & F.col("date_commande").isNotNull()).select(
+        "client", "date_commande"
+    ).distinct()
+    nxt = F.lead("date_commande").over(Window.partitionBy("client").orderBy("date_commande"))
+    spans = days.withColumn("_next", nxt)
+    o, n = F.col("date_commande"), F.col("_next")
+    active_end = F.when(n.isNull(), F.date_add(o, churn_days)).otherwise(
+        F.least(F.date_add(o, churn_days), F.date_sub(n, 1))
+    )
+    churned_end = F.when(n.isNotNull(), F.date_sub(n, 1))
+    events = _month_end_events(spans, o, active_end, "active").unionByName(
+        _month_end_events(spans, F.date_add(o, churn_days + 1), churned_end, "churned")
+    )
+    per = events.groupBy("month_end").agg(
+        F.sum(F.when(F.col("kind") == "active", F.col("d")).otherwise(0)).alias("_a"),
+        F.sum(F.when(F.col("kind") == "churned", F.col("d")).otherwise(0)).alias("_c"),
+    )
+    span = days.agg(F.min("date_commande").alias("lo"), F.max("date_commande").alias("hi"))
+    months = span.filter(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))).alias("m")
+    ).select(F.last_day("m").alias("month_end"))
+    running = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    counts = months.join(per, "month_end", "full_outer").select(
+        "month_end",
+        F.sum(F.coalesce("_a", F.lit(0))).over(running).cast("bigint").alias("n_active"),
+        F.sum(F.coalesce("_c", F.lit(0))).over(running).cast("bigint").alias("n_churned"),
+    )
+    in_range = counts.join(months, "month_end", "left_semi")
+    total = F.col("n_active") + F.col("n_churned")
+    return in_range.withColumn("churn_rate", F.when(total > 0, F.col("n_churned") / total))
+
+
+def client_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and churned customers at every month end (90 days without an order)."""
+    return churn_monthly(SalesRun(spark, data_dir).silver).orderBy("month_end")
+
+
+def _churn_sql() -> str:
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    return S + f""", d AS (SELECT DISTINCT client, date_commande FROM silver WHERE client IS NOT NULL AND date_commande IS NOT NULL),
+        me AS (SELECT CAST(last_day(CAST(unnest(generate_series(date_trunc('month', (SELECT min(date_commande) FROM d)),
+                                                                date_trunc('month', (SELECT max(date_commande) FROM d)),
+                                                                INTERVAL 1 MONTH)) AS DATE)) AS DATE) AS month_end),
+        lastorder AS (SELECT me.month_end, d.client, max(d.date_commande) AS lo
+                      FROM me JOIN d ON d.date_commande <= me.month_end GROUP BY 1, 2)
+        SELECT month_end,
+               CAST(count_if(month_end - lo <= {CHURN_DAYS}) AS BIGINT) AS n_active,
+               CAST(count_if(month_end - lo > {CHURN_DAYS}) AS BIGINT) AS n_churned,
+               count_if(month_end - lo > {CHURN_DAYS}) / count(*) AS churn_rate
+        FROM lastorder GROUP BY 1"""
+
+
+CLIENT_CHURN_MONTHLY_SQL = _churn_sql()

@@ -367,3 +367,34 @@ SELECT target_currency, CAST(date_trunc('month', rate_date) AS DATE) AS month, C
        min(taux) AS min_taux, max(taux) AS max_taux, avg(taux) AS mean_taux, stddev_samp(taux) AS stddev_taux
 FROM per_day GROUP BY 1, 2
 """
+
+
+def publication_gaps(per_day: DataFrame, currencies=CURRENT_CURRENCIES) -> DataFrame:
+    """Runs of calendar days without a published rate, per currency: the day after a
+    publication up to the day before the next one. The window per currency holds one
+    row per publication day."""
+    w = Window.partitionBy("target_currency").orderBy("rate_date")
+    rows = per_day.filter(F.col("target_currency").isin(*currencies)).withColumn("_next", F.lead("rate_date").over(w))
+    gaps = rows.filter(F.datediff("_next", "rate_date") > 1)
+    return gaps.select(
+        "target_currency",
+        F.date_add("rate_date", 1).alias("gap_start"),
+        F.date_sub("_next", 1).alias("gap_end"),
+        (F.datediff("_next", "rate_date") - 1).cast("int").alias("gap_days"),
+    )
+
+
+def rate_publication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days without a USD, GBP or CHF publication, over which rates are
+    carried forward."""
+    per_day = latest_per_day(_history_with_fetch(SalesRun(spark, data_dir)))
+    return publication_gaps(per_day).orderBy("target_currency", "gap_start")
+
+
+RATE_PUBLICATION_GAPS_SQL = RATE_HISTORY_CTE_SQL + r""",
+n AS (SELECT target_currency, rate_date, lead(rate_date) OVER (PARTITION BY target_currency ORDER BY rate_date) AS nx
+      FROM per_day WHERE target_currency IN ('USD', 'GBP', 'CHF'))
+SELECT target_currency, CAST(rate_date + 1 AS DATE) AS gap_start, CAST(nx - 1 AS DATE) AS gap_end,
+       CAST(nx - rate_date - 1 AS INTEGER) AS gap_days
+FROM n WHERE nx - rate_date > 1
+"""
