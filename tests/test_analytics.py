@@ -96,3 +96,28 @@ def test_linear_forecast_extends_a_straight_line(spark):
     rows = linear_forecast(monthly, horizon=2).orderBy("step").collect()
     assert [round(r.forecast_revenue, 6) for r in rows] == [100.0 + 10 * 24288, 100.0 + 10 * 24289]
     assert (rows[0].annee, rows[0].mois) == (2024, 1)
+
+
+def test_basket_pairs_blocked_matches_brute_force(spark):
+    from itertools import combinations
+
+    from comptoir.plans.products import basket_pairs
+
+    # invented baskets: one large basket (split into several chunks) and small ones
+    rows = [("Hot", "2024-01-01", f"p{i:03d}") for i in range(60)]
+    rows += [("Hot", "2024-01-02", f"p{i:03d}") for i in range(0, 60, 2)]
+    rows += [(f"c{j}", "2024-01-03", f"p{i:03d}") for j in range(5) for i in range(j, j + 4)]
+    rows += [("Hot", "2024-01-01", "p001")]  # a repeated line
+    df = spark.createDataFrame(rows, "client string, d string, produit string").withColumn(
+        "date_commande", F.to_date("d")
+    )
+    baskets = {}
+    for c, d, p in rows:
+        baskets.setdefault((c, d), set()).add(p)
+    counts = {}
+    for items in baskets.values():
+        for a, b in combinations(sorted(items), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    for block in (7, 512):
+        got = {(r.product_a, r.product_b): r.support for r in basket_pairs(df, min_support=2, block=block).collect()}
+        assert got == {k: v for k, v in counts.items() if v >= 2}
