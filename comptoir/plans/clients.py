@@ -395,3 +395,41 @@ def _churn_sql() -> str:
 
 
 CLIENT_CHURN_MONTHLY_SQL = _churn_sql()
+
+
+def country_history(silver: DataFrame, dim_client: DataFrame) -> DataFrame:
+    """Every (customer, country) seen in silver with its first and last order date and
+    line count; ``is_latest`` marks the country of the customer's latest dated order
+    (ties by the greatest country), next to the country the dimension keeps. Rows are
+    counted per (customer, country) first, so a customer's history is one row per
+    country it was seen under."""
+    pairs = silver.filter(F.col("client").isNotNull() & F.col("pays").isNotNull()).groupBy("client", "pays").agg(
+        F.min("date_commande").alias("first_seen"),
+        F.max("date_commande").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+    w = Window.partitionBy("client").orderBy(F.col("last_seen").desc_nulls_last(), F.col("pays").desc())
+    ranked = pairs.withColumn("is_latest", F.row_number().over(w) == 1)
+    keyed = ranked.join(dim_client.select("sk_client", "client", F.col("pays").alias("kept_country")), "client")
+    return keyed.select("sk_client", "client", "pays", "first_seen", "last_seen", "n_lines", "is_latest", "kept_country")
+
+
+def dim_client_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries each customer was recorded under over time, keyed like the dimension."""
+    run = SalesRun(spark, data_dir)
+    return country_history(run.silver, run.dim_client).orderBy("sk_client", "first_seen", "pays")
+
+
+def _history_sql() -> str:
+    from comptoir.plans.star import STAR_SCHEMA_SQL as S
+
+    return S + """, p AS (
+          SELECT client, pays, min(date_commande) AS first_seen, max(date_commande) AS last_seen, count(*) AS n
+          FROM silver WHERE client IS NOT NULL AND pays IS NOT NULL GROUP BY 1, 2),
+        r AS (SELECT *, row_number() OVER (PARTITION BY client ORDER BY last_seen DESC NULLS LAST, pays DESC) = 1 AS is_latest FROM p)
+        SELECT c.sk_client, r.client, r.pays, r.first_seen, r.last_seen, CAST(r.n AS BIGINT) AS n_lines, r.is_latest,
+               c.pays AS kept_country
+        FROM r JOIN dim_client c ON c.client = r.client"""
+
+
+DIM_CLIENT_COUNTRY_HISTORY_SQL = _history_sql()
