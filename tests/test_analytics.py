@@ -121,3 +121,62 @@ def test_basket_pairs_blocked_matches_brute_force(spark):
     for block in (7, 512):
         got = {(r.product_a, r.product_b): r.support for r in basket_pairs(df, min_support=2, block=block).collect()}
         assert got == {k: v for k, v in counts.items() if v >= 2}
+
+
+def _one_edit(a, b):
+    """True when a and b differ by exactly one insertion, deletion or replacement."""
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    if len(a) > len(b):
+        a, b = b, a
+    i = 0
+    while i < len(a) and a[i] == b[i]:
+        i += 1
+    if len(a) == len(b):
+        return a[i + 1:] == b[i + 1:]
+    return a[i:] == b[i + 1:]
+
+
+def test_entity_resolution_on_sample_names(spark):
+    import re as _re
+
+    silver = SalesRun(spark, data_dir("odd")).silver
+    names = [r.client for r in silver.filter(F.col("client").isNotNull()).select("client").distinct().collect()]
+
+    def key(n):
+        # Python's \s on text matches Unicode white space (tab, no-break space, ...)
+        return _re.sub(r"\s+", " ", n).strip(" ").lower()
+
+    keys = {n: key(n) for n in names}
+    parent = {n: n for n in names}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_len = {}
+    for k in set(keys.values()):
+        by_len.setdefault(len(k), []).append(k)
+    linked = {}
+    for k in set(keys.values()):
+        linked.setdefault(k, set())
+        if len(k) >= 8:
+            for other in by_len.get(len(k), []) + by_len.get(len(k) + 1, []):
+                if len(other) >= 8 and _one_edit(k, other):
+                    linked[k].add(other)
+    first_name = {}
+    for n in sorted(names):
+        first_name.setdefault(keys[n], n)
+        parent[find(n)] = find(first_name[keys[n]])
+    for k, others in linked.items():
+        for o in others:
+            parent[find(first_name[k])] = find(first_name[o])
+    groups = {}
+    for n in names:
+        groups.setdefault(find(n), []).append(n)
+    expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    got = {r.client: (r.cluster_id, r.cluster_size) for r in entity_resolution(silver).collect()}
+    assert got == expected
+    assert any(size > 1 for _, size in got.values())
