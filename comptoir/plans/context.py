@@ -98,7 +98,7 @@ class SalesRun:
 
 
 class CatalogRun(SalesRun):
-    """A run over the tables a previous build wrote (``plans.pipeline.run_sales_build``):
+    """A run over the tables a previous build wrote (``plans.build.run_sales_build``):
     silver, the dimensions and the fact are read from the catalog instead of being
     derived again, so reports cost one scan of the gold tables."""
 

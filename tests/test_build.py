@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from comptoir.operators.quality import QualityGateError
 from comptoir.plans.context import SalesRun
 from comptoir.plans.incremental import SalesMerge
-from comptoir.plans.pipeline import run_sales_build
+from comptoir.plans.build import run_sales_build
 from comptoir.sources.catalog import Layers, create_layers
 from tests.conftest import data_dir
 
