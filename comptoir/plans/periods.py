@@ -99,7 +99,9 @@ def anomaly_days(daily: DataFrame, z_limit: float = 3.0, lookback_days: int = 28
         F.avg("chiffre_affaires").over(w).alias("baseline_mean"),
         F.stddev_samp("chiffre_affaires").over(w).alias("baseline_std"),
     ).filter(F.col("_n") >= min_days)
-    z = (F.col("chiffre_affaires") - F.col("baseline_mean")) / F.col("baseline_std")
+    z = F.when(
+        F.col("baseline_std") > 0, (F.col("chiffre_affaires") - F.col("baseline_mean")) / F.col("baseline_std")
+    )
     return stats.withColumn("z", z).filter((F.col("baseline_std") > 0) & (F.abs("z") > z_limit)).select(
         "date_commande", "chiffre_affaires", "baseline_mean", "baseline_std", "z"
     )

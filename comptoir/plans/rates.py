@@ -208,7 +208,9 @@ def rate_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def outliers(per_day: DataFrame, threshold: float = 0.2) -> DataFrame:
     w = Window.partitionBy("target_currency").orderBy("rate_date")
     prev = per_day.withColumns({"prev_date": F.lag("rate_date").over(w), "prev_taux": F.lag("taux").over(w)})
-    moved = prev.withColumn("rel_change", F.col("taux") / F.col("prev_taux") - F.lit(1.0))
+    moved = prev.withColumn(
+        "rel_change", F.when(F.col("prev_taux") > 0, F.col("taux") / F.col("prev_taux") - F.lit(1.0))
+    )
     return moved.filter(
         F.col("prev_date").isNotNull() & (F.col("prev_taux") > 0) & (F.abs("rel_change") > F.lit(threshold))
     ).select("rate_date", "target_currency", "taux", "prev_date", "prev_taux", "rel_change")
@@ -250,7 +252,8 @@ def cross_rates(current: DataFrame, currencies=CURRENT_CURRENCIES) -> DataFrame:
         "rate_date",
         F.inline(F.array(*[F.struct(F.lit(a).alias("from_currency"), F.lit(b).alias("to_currency")) for a, b in pairs])),
     )
-    rate = F.element_at("_book", F.col("to_currency")) / F.element_at("_book", F.col("from_currency"))
+    base = F.element_at("_book", F.col("from_currency"))
+    rate = F.when(base != 0, F.element_at("_book", F.col("to_currency")) / base)
     return legs.select("from_currency", "to_currency", rate.alias("rate"), "rate_date").filter(
         F.col("rate").isNotNull()
     )

@@ -107,3 +107,17 @@ def test_latest_per_day_filled_series_and_cross_rates(spark):
     for (a, b), rate in pairs.items():
         assert abs(rate * pairs[(b, a)] - 1) < 1e-12
     assert abs(pairs[("EUR", "USD")] - 1.2) < 1e-12
+
+
+def test_zero_rates_do_not_break_ansi_division(spark):
+    t = dt.datetime(2024, 1, 1, 8, tzinfo=dt.timezone.utc)
+    # invented responses with a zero rate
+    rows = [(1, t, 200, json.dumps({"date": "2024-01-01", "rates": {"USD": 0, "GBP": 0.9, "CHF": 0.95}})),
+            (2, t + dt.timedelta(days=1), 200, json.dumps({"date": "2024-01-02", "rates": {"USD": 1.1, "GBP": 0, "CHF": 0.95}}))]
+    from comptoir.plans.rates import outliers
+
+    history = bronze_rates(_payloads(spark, rows), t, keep_fetched_at=True)
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert outliers(latest_per_day(history)).count() == 1  # GBP 0.9 -> 0
+    pairs = cross_rates(current_rates(history)).collect()
+    assert all(r.from_currency != "GBP" for r in pairs)
