@@ -17,7 +17,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
@@ -44,10 +47,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     A large input read from many files already has plenty of partitions and is left
     as it is; a small input held in one unsplittable file (one Parquet row group)
     would otherwise be parsed by a single task while the other cores idle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < slots
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return df
+    return df.repartition(slots) if narrow else df
 
 
 def run_scope_dir(spark: SparkSession, name: str) -> str:
