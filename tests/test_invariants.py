@@ -42,3 +42,23 @@ def test_report_totals_agree(spark):
     assert abs(days - dated) < Decimal("0.01")
     segments = sales_by_segment(fact, run.dim_product).collect()
     assert abs(sum(r.revenue_share for r in segments) - 1) < 1e-9
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    def snapshot():
+        run = SalesRun(spark, data_dir("sf0.001"))
+        return (
+            sorted(tuple(r) for r in run.dim_client.collect() if r.client is not None),
+            [tuple(r) for r in top_clients(run.fact, run.dim_client).collect()],
+            [tuple(r) for r in sales_over_time(run.fact, run.dim_date, "month").collect()],
+        )
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        three = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        eleven = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert three == eleven
