@@ -148,7 +148,7 @@ def pareto(per_client: DataFrame) -> DataFrame:
 def client_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue concentration across customers."""
     run = SalesRun(spark, data_dir)
-    return pareto(client_revenue(run.fact, run.dim_client)).orderBy("revenue_rank")
+    return pareto(client_revenue(run.fact_by_client, run.dim_client)).orderBy("revenue_rank")
 
 
 def multi_country(silver: DataFrame) -> DataFrame:

@@ -90,6 +90,42 @@ class SalesRun:
 
         return fact_sales(self.silver, self.dim_client, self.dim_product)
 
+    @cached_property
+    def fact_by_date(self) -> DataFrame:
+        """The fact's date-side columns, one row per silver row, without the customer and
+        product keys: reports by period read nothing else, so they skip both key lookups
+        (two joins of the sales rows) when the fact is derived rather than read."""
+        from comptoir.functions.calendar import date_key
+
+        return self.silver.select(
+            "id_commande", date_key("date_commande").alias("sk_date"), "quantite", "prix_unitaire_eur",
+            "montant_total_eur", "montant_brut",
+        )
+
+    def _fact_with(self, *lookups) -> DataFrame:
+        from comptoir.functions.calendar import date_key
+        from comptoir.operators.lookup import lookup_key
+
+        keyed, keys = self.silver, []
+        for dim, name, key in lookups:
+            keyed = lookup_key(keyed, dim, name, key)
+            keys.append(key)
+        return keyed.select(
+            "id_commande", *keys, date_key("date_commande").alias("sk_date"), "quantite", "prix_unitaire_eur",
+            "montant_total_eur", "montant_brut",
+        )
+
+    @cached_property
+    def fact_by_client(self) -> DataFrame:
+        """The fact with the customer key only, for reports that never read the product
+        key: the product dimension and its join are skipped."""
+        return self._fact_with((self.dim_client, "client", "sk_client"))
+
+    @cached_property
+    def fact_by_product(self) -> DataFrame:
+        """The fact with the product key only, for reports that never read the customer key."""
+        return self._fact_with((self.dim_product, "produit", "sk_produit"))
+
     @cached_property
     def rate_history(self) -> DataFrame:
         from comptoir.plans.rates import bronze_rates
@@ -126,3 +162,15 @@ class CatalogRun(SalesRun):
         from comptoir.plans.star import FACT_COLUMNS
 
         return self._table("gold", "fact_ventes").select(*FACT_COLUMNS)
+
+    @cached_property
+    def fact_by_date(self) -> DataFrame:
+        return self.fact
+
+    @cached_property
+    def fact_by_client(self) -> DataFrame:
+        return self.fact
+
+    @cached_property
+    def fact_by_product(self) -> DataFrame:
+        return self.fact

@@ -39,7 +39,7 @@ def revenue_converted_current(spark: SparkSession, data_dir: str) -> DataFrame:
     from comptoir.plans.rates import bronze_rates
 
     current = current_rates(bronze_rates(run.payloads, run.at, keep_fetched_at=True))
-    return converted_current(client_revenue(run.fact, run.dim_client), current)
+    return converted_current(client_revenue(run.fact_by_client, run.dim_client), current)
 
 
 def converted_asof(fact: DataFrame, dim_date: DataFrame, filled: DataFrame, currencies=CURRENT_CURRENCIES) -> DataFrame:
@@ -80,7 +80,7 @@ def revenue_converted_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     from comptoir.plans.rates import bronze_rates
 
     filled = daily_filled(latest_per_day(bronze_rates(run.payloads, run.at, keep_fetched_at=True)))
-    return converted_asof(run.fact, run.dim_date, filled).orderBy("annee", "mois", "target_currency")
+    return converted_asof(run.fact_by_date, run.dim_date, filled).orderBy("annee", "mois", "target_currency")
 
 
 # DuckDB statements of the conversions: the star-schema CTEs joined with the rate CTEs.

@@ -57,5 +57,5 @@ def linear_forecast(monthly: DataFrame, horizon: int = HORIZON_MONTHS, min_month
 def revenue_forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next three months' revenue per customer country from a linear trend."""
     run = SalesRun(spark, data_dir)
-    monthly = monthly_country_revenue(run.fact, run.dim_client, run.dim_date)
+    monthly = monthly_country_revenue(run.fact_by_client, run.dim_client, run.dim_date)
     return linear_forecast(monthly).orderBy(F.col("pays").asc_nulls_first(), "step")

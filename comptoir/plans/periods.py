@@ -32,7 +32,7 @@ def running_by_month(monthly: DataFrame) -> DataFrame:
 def running_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with its year-to-date running total."""
     run = SalesRun(spark, data_dir)
-    days = daily_measures(run.fact, run.dim_date)
+    days = daily_measures(run.fact_by_date, run.dim_date)
     monthly = days.groupBy("annee", "mois").agg(
         F.sum("nb_commandes").alias("nb_commandes"), F.sum("chiffre_affaires").alias("chiffre_affaires")
     )
@@ -56,7 +56,7 @@ def growth_yoy(monthly: DataFrame) -> DataFrame:
 def revenue_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue against the same month a year earlier."""
     run = SalesRun(spark, data_dir)
-    monthly = sales_over_time(run.fact, run.dim_date, "month")
+    monthly = sales_over_time(run.fact_by_date, run.dim_date, "month")
     return growth_yoy(monthly).orderBy("annee", "mois")
 
 
@@ -81,7 +81,7 @@ def weekday_profile(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count, revenue and average order value per ISO weekday."""
     run = SalesRun(spark, data_dir)
-    return weekday_profile(run.fact, run.dim_date)
+    return weekday_profile(run.fact_by_date, run.dim_date)
 
 
 def anomaly_days(daily: DataFrame, z_limit: float = 3.0, lookback_days: int = 28, min_days: int = 7) -> DataFrame:
@@ -113,7 +113,7 @@ def sales_anomaly_days(spark: SparkSession, data_dir: str, z_limit: float = 3.0)
     The window is ordered over the daily series, which holds one row per calendar day
     with sales (a few thousand rows for decades of data), not over sales lines."""
     run = SalesRun(spark, data_dir)
-    daily = sales_over_time(run.fact, run.dim_date, "day")
+    daily = sales_over_time(run.fact_by_date, run.dim_date, "day")
     return anomaly_days(daily, z_limit).orderBy("date_commande")
 
 

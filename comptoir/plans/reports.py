@@ -109,49 +109,49 @@ def sales_by_segment(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 def top_clients_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by revenue: order count and summed stated totals per customer and country."""
     run = SalesRun(spark, data_dir)
-    return top_clients(run.fact, run.dim_client)
+    return top_clients(run.fact_by_client, run.dim_client)
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per customer country."""
     run = SalesRun(spark, data_dir)
-    return revenue_by_country_report(run.fact, run.dim_client)
+    return revenue_by_country_report(run.fact_by_client, run.dim_client)
 
 
 def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per order day."""
     run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact, run.dim_date, "day")
+    return sales_over_time(run.fact_by_date, run.dim_date, "day")
 
 
 def sales_by_iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per ISO week."""
     run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact, run.dim_date, "week")
+    return sales_over_time(run.fact_by_date, run.dim_date, "week")
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per calendar month."""
     run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact, run.dim_date, "month")
+    return sales_over_time(run.fact_by_date, run.dim_date, "month")
 
 
 def sales_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per calendar quarter."""
     run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact, run.dim_date, "quarter")
+    return sales_over_time(run.fact_by_date, run.dim_date, "quarter")
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per calendar year."""
     run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact, run.dim_date, "year")
+    return sales_over_time(run.fact_by_date, run.dim_date, "year")
 
 
 def sales_by_price_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count, revenue and revenue share per product price segment."""
     run = SalesRun(spark, data_dir)
-    return sales_by_segment(run.fact, run.dim_product)
+    return sales_by_segment(run.fact_by_product, run.dim_product)
 
 
 def top_clients_by_country(per_client: DataFrame, k: int = 10) -> DataFrame:
@@ -165,7 +165,7 @@ def top_clients_by_country(per_client: DataFrame, k: int = 10) -> DataFrame:
 def top_clients_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten highest-revenue customers of each country."""
     run = SalesRun(spark, data_dir)
-    return top_clients_by_country(client_revenue(run.fact, run.dim_client), k).orderBy(
+    return top_clients_by_country(client_revenue(run.fact_by_client, run.dim_client), k).orderBy(
         F.col("pays").asc_nulls_first(), "rank_in_country"
     )
 
@@ -182,7 +182,7 @@ def country_month(fact: DataFrame, dim_client: DataFrame, dim_date: DataFrame) -
 def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per customer country and calendar month."""
     run = SalesRun(spark, data_dir)
-    return country_month(run.fact, run.dim_client, run.dim_date).orderBy(F.col("pays").asc_nulls_first(), "annee", "mois")
+    return country_month(run.fact_by_client, run.dim_client, run.dim_date).orderBy(F.col("pays").asc_nulls_first(), "annee", "mois")
 
 
 def segment_quarter(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def segment_quarter(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame
 def segment_revenue_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and share per product segment within each calendar quarter."""
     run = SalesRun(spark, data_dir)
-    return segment_quarter(run.fact, run.dim_product, run.dim_date).orderBy("annee", "trimestre", "segment_prix")
+    return segment_quarter(run.fact_by_product, run.dim_product, run.dim_date).orderBy("annee", "trimestre", "segment_prix")
 
 
 # DuckDB statements of the reports (extend the star-schema CTEs).
