@@ -101,3 +101,21 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("t").alias("d")).first().d == dt.date(2024, 3, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_lineage_stamp_uses_one_clock_in_utc(spark):
+    from comptoir.plans.bronze import stamp_lineage
+    from comptoir.sources.landing import SALES_COLUMNS
+
+    at = dt.datetime(2024, 1, 2, 23, 4, 5, tzinfo=dt.timezone(dt.timedelta(hours=-5)))
+    lines = spark.createDataFrame([tuple(["x"] * len(SALES_COLUMNS)) + ("f.csv",)], ", ".join(f"{c} string" for c in [*SALES_COLUMNS, "source_file"]))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        row = stamp_lineage(lines, at).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row._batch_id == "20240103_040405"
+    assert row._source_file == "f.csv"
+    # PySpark returns the instant as a naive datetime in the process's local time
+    assert row._ingestion_ts.astimezone(dt.timezone.utc) == at.astimezone(dt.timezone.utc)
