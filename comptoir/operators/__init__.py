@@ -25,6 +25,10 @@ from comptoir.operators.lookup import lookup_key
 from comptoir.operators.quality import (
     QualityGateError,
     Rule,
+    check_no_duplicates,
+    check_not_null,
+    check_positive,
+    check_row_count,
     enforce_gate,
     failed_rules,
     quality_report,
@@ -32,6 +36,10 @@ from comptoir.operators.quality import (
 from comptoir.operators.ranking import top_k_within
 
 __all__ = [
+    "check_no_duplicates",
+    "check_not_null",
+    "check_positive",
+    "check_row_count",
     "count_distinct_keys",
     "count_rows",
     "distinct_values",

@@ -84,3 +84,30 @@ def enforce_gate(failed: DataFrame) -> None:
             f"[{r.table_name}] {r.rule}({r.column_name or '*'}): observed {r.observed}" for r in rows
         ]
         raise QualityGateError(f"{len(rows)} quality rule(s) failed:\n" + "\n".join(lines))
+
+
+def _single(df: DataFrame, table: str, rule: Rule, raise_on_failure: bool) -> DataFrame:
+    report = quality_report(df, table, [rule])
+    if raise_on_failure:
+        enforce_gate(failed_rules(report))
+    return report
+
+
+def check_not_null(df: DataFrame, column: str, table: str, *, raise_on_failure: bool = False) -> DataFrame:
+    """One-rule report: NULL values of ``column`` (empty strings pass)."""
+    return _single(df, table, Rule("not_null", column), raise_on_failure)
+
+
+def check_positive(df: DataFrame, column: str, table: str, *, raise_on_failure: bool = False) -> DataFrame:
+    """One-rule report: values of ``column`` that are <= 0 (NULL passes)."""
+    return _single(df, table, Rule("positive", column), raise_on_failure)
+
+
+def check_no_duplicates(df: DataFrame, key: str, table: str, *, raise_on_failure: bool = False) -> DataFrame:
+    """One-rule report: rows beyond the distinct values of ``key`` (NULL is one value)."""
+    return _single(df, table, Rule("unique", key), raise_on_failure)
+
+
+def check_row_count(df: DataFrame, min_rows: int, table: str, *, raise_on_failure: bool = False) -> DataFrame:
+    """One-rule report: the row count, passing at ``min_rows`` or more."""
+    return _single(df, table, Rule("min_rows", None, min_rows), raise_on_failure)

@@ -32,3 +32,15 @@ def test_gate_names_every_failure(spark):
         enforce_gate(failed_rules(report))
     assert "not_null(k)" in str(err.value) and "positive(v)" in str(err.value)
     assert "min_rows" not in str(err.value)
+
+
+def test_single_rule_checks(spark):
+    from comptoir.operators import check_no_duplicates, check_not_null, check_positive, check_row_count
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, -1.0)], "k string, v double")
+    assert check_not_null(df, "k", "t").first().observed == 1
+    assert check_positive(df, "v", "t").first().observed == 1
+    assert check_no_duplicates(df, "k", "t").first().observed == 1
+    assert check_row_count(df, 3, "t").first().passed
+    with pytest.raises(QualityGateError):
+        check_row_count(df, 4, "t", raise_on_failure=True)
