@@ -9,6 +9,7 @@ from comptoir.sources.catalog import (
     sink_overwrite,
     sink_partitioned,
     sink_query,
+    sink_versioned,
     table_row_count,
 )
 from comptoir.sources.landing import (
@@ -39,5 +40,6 @@ __all__ = [
     "sink_overwrite",
     "sink_partitioned",
     "sink_query",
+    "sink_versioned",
     "table_row_count",
 ]

@@ -7,6 +7,7 @@ switched (for example to a table format installed on the cluster).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,25 @@ def sink_overwrite(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(table)
 
 
+def sink_versioned(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet") -> str:
+    """Replace a table whose new rows are computed from its current rows.
+
+    A table cannot be overwritten by a plan that reads it, so the new rows are written
+    once to a new version folder under the warehouse and the table is pointed at it (a
+    catalog change); on first use the table is created there. Earlier version folders
+    are left for a retention rule, so readers of an older version are not disturbed.
+    Returns the new version's path."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{base}/{table.replace('.', '__')}__versions/v-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source=fmt)
+    return path
+
+
 def sink_query(spark: SparkSession, sql: str, table: str, fmt: str = "parquet") -> None:
     """Create or replace ``table``, schema included, from the result of a SQL query."""
     sink_overwrite(spark.sql(sql), table, fmt)
