@@ -71,3 +71,18 @@ def test_strict_payload_check(spark):
     with pytest.raises(UnusablePayloadError) as err:
         require_usable(spark.createDataFrame([(1, t, 200, good), (2, t, 503, None), (3, t, 200, "{")], schema))
     assert "http_error: 1" in str(err.value) and "bad_json: 1" in str(err.value)
+
+
+def test_versioned_sink_swaps_without_disturbing_old_readers(spark):
+    import uuid
+
+    from comptoir.sources.catalog import sink_versioned
+
+    create_layers(spark)
+    table = f"silver.versioned_case_{uuid.uuid4().hex[:6]}"
+    first = sink_versioned(spark, spark.range(3), table)
+    old = spark.read.parquet(first)
+    second = sink_versioned(spark, spark.table(table).union(spark.range(10, 12)), table)
+    assert first != second
+    assert sorted(r.id for r in spark.table(table).collect()) == [0, 1, 2, 10, 11]
+    assert old.count() == 3
