@@ -1,6 +1,6 @@
 """Command line: run the whole build, or one job, against a folder of raw tables.
 
-    spark-submit -m comptoir build /data/sales
+    spark-submit --py-files comptoir.zip comptoir/__main__.py build /data/sales
     python -m comptoir run top_clients_revenue /data/sales --show 20
     python -m comptoir run sales_by_month /data/sales --output /reports/monthly --format parquet
     python -m comptoir list
