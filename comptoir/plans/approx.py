@@ -18,6 +18,7 @@ TOP_PRODUCTS = 20
 
 
 def distinct_clients_monthly(silver: DataFrame) -> DataFrame:
+    """Per month: HLL estimate of distinct ordering customers and the exact row count."""
     rows = silver.filter(F.col("client").isNotNull() & F.col("date_commande").isNotNull())
     by_month = rows.groupBy(F.year("date_commande").alias("annee"), F.month("date_commande").alias("mois")).agg(
         F.hll_sketch_agg("client", HLL_LG_K).alias("_sketch"), F.count(F.lit(1)).alias("n_rows")
@@ -31,6 +32,7 @@ def approx_distinct_clients_monthly(spark: SparkSession, data_dir: str) -> DataF
 
 
 def revenue_quantiles(silver: DataFrame) -> DataFrame:
+    """Per row segment and quantile: the approximate line total at that rank and the group size."""
     rows = silver.filter(F.col("montant_total_eur").isNotNull())
     per_segment = rows.groupBy("segment_prix").agg(
         F.count(F.lit(1)).alias("n"),

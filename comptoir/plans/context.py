@@ -20,11 +20,15 @@ from comptoir.sources.rates import read_rate_payloads
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Path of the raw table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 @dataclass
 class SalesRun:
+    """One run over the raw tables of ``data_dir``: the inputs, the layers derived from
+    them (built lazily, silver cut once) and the run clock ``at``."""
+
     spark: SparkSession
     data_dir: str
     at: _dt.datetime | None = None

@@ -61,6 +61,7 @@ def revenue_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_profile(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders, revenue and average order value per ISO weekday, summed per day first."""
     days = fact.filter(F.col("sk_date").isNotNull()).groupBy("sk_date").agg(
         F.count("id_commande").alias("nb_commandes"),
         exact_sum("montant_total_eur").alias("chiffre_affaires"),

@@ -27,10 +27,12 @@ GOLD_RULES = (
 
 
 def silver_checks(silver: DataFrame, table_name: str = "silver.ventes_clean") -> DataFrame:
+    """The silver rules evaluated in one aggregation."""
     return quality_report(silver, table_name, SILVER_RULES)
 
 
 def gold_checks(fact: DataFrame, table_name: str = "gold.fact_ventes") -> DataFrame:
+    """The fact rules evaluated in one aggregation."""
     return quality_report(fact, table_name, GOLD_RULES)
 
 

@@ -206,6 +206,7 @@ def rate_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outliers(per_day: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Published rates moving more than ``threshold`` from the same code's previous publication."""
     w = Window.partitionBy("target_currency").orderBy("rate_date")
     prev = per_day.withColumns({"prev_date": F.lag("rate_date").over(w), "prev_taux": F.lag("taux").over(w)})
     moved = prev.withColumn(

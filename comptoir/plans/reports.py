@@ -32,6 +32,7 @@ def _regroup(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def revenue_desc(*ties: str) -> list:
+    """Revenue descending with NULLs last, then the tie columns ascending."""
     return [F.col("chiffre_affaires").desc_nulls_last(), *[F.col(t).asc_nulls_first() for t in ties]]
 
 

@@ -21,6 +21,7 @@ SEED = 7
 
 
 def cluster_customers(rfm: DataFrame, k: int = N_SEGMENTS, seed: int = SEED) -> DataFrame:
+    """K-means segments of customers, numbered 1..k by decreasing mean monetary value."""
     feats = rfm.select(
         "client",
         "recency_days",

@@ -47,6 +47,7 @@ def dim_product(silver: DataFrame) -> DataFrame:
 
 
 def calendar_parts(date_col: str = "date_commande") -> dict:
+    """Date key, calendar year, quarter, month and ISO week of a date column."""
     d = F.col(date_col)
     return {
         "sk_date": date_key(d),
