@@ -180,3 +180,20 @@ def test_entity_resolution_on_sample_names(spark):
     got = {r.client: (r.cluster_id, r.cluster_size) for r in entity_resolution(silver).collect()}
     assert got == expected
     assert any(size > 1 for _, size in got.values())
+
+
+def test_customer_segments_are_reproducible_and_separate_groups(spark):
+    from comptoir.plans.segments import cluster_customers
+
+    # invented customers in three well separated behaviour groups
+    rows = [(f"a{i}", 5 + i % 3, 200 + i, 90000.0 + i) for i in range(20)]
+    rows += [(f"b{i}", 300 + i, 3 + i % 2, 150.0 + i) for i in range(20)]
+    rows += [(f"c{i}", 60 + i, 30 + i % 4, 5000.0 + 10 * i) for i in range(20)]
+    rfm = spark.createDataFrame(rows, "client string, recency_days int, frequency long, monetary double")
+    first = {r.client: r.segment for r in cluster_customers(rfm, k=3).collect()}
+    again = {r.client: r.segment for r in cluster_customers(rfm, k=3).collect()}
+    assert first == again and len(first) == 60
+    assert sorted(set(first.values())) == [1, 2, 3]
+    for prefix in "abc":
+        assert len({s for c, s in first.items() if c.startswith(prefix)}) == 1
+    assert first["a0"] == 1  # the highest-spending group is segment 1
