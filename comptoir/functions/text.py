@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Quantity: optional spaces, optional sign, digits, optional '.digits', optional spaces.
-QUANTITY_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+QUANTITY_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 # Money: the same shape, read as a whole decimal number ('12,50' and 'n/a' do not match).
-AMOUNT_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+AMOUNT_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 # Order date: exactly four, two and two digits.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A run of Unicode white space: ASCII white space, the separator categories and NEL.
 UNICODE_SPACE_RUN = r"[\s\p{Z}\u0085]+"
 

@@ -56,7 +56,7 @@ def ordered_positions(
         *[F.sum(f"_s_{c}").over(before).alias(f"_o_{c}") for c in running],
     )
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("int")
+        name, F.col("_offset") + F.col("_local") + F.lit(1)
     )
     if running:
         local = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
@@ -78,7 +78,8 @@ def dense_surrogate_key(
 ) -> DataFrame:
     """Number the distinct values of ``key`` 1..N in ascending code-point order, NULL
     first, without gaps. ``df`` must hold each key value once (a grouped frame)."""
-    return ordered_positions(df, [F.col(key).asc_nulls_first()], name, partitions=partitions)
+    keyed = ordered_positions(df, [F.col(key).asc_nulls_first()], name, partitions=partitions)
+    return keyed.withColumn(name, F.col(name).cast("int"))
 
 
 def extend_surrogate_keys(

@@ -130,6 +130,7 @@ def pareto(per_client: DataFrame) -> DataFrame:
     """Rank, share and cumulative share of total revenue per customer; ``top_80``
     marks customers reached before 80 % of revenue is accumulated."""
     ranked = ordered_positions(per_client, revenue_desc("client"), "revenue_rank", running=["chiffre_affaires"])
+    ranked = ranked.withColumn("revenue_rank", F.col("revenue_rank").cast("int"))
     # the ranked rows are read back from their cut, so the total costs one small scan
     total = ranked.agg(F.sum("chiffre_affaires")).first()[0]
     T = F.lit(total).cast("decimal(38,6)") if total is not None else F.lit(None).cast("decimal(38,6)")

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comptoir.session import as_utc, materialize, spread_narrow_scan
+from comptoir.session import as_utc, materialize
 from comptoir.sources.catalog import Layers
 from comptoir.sources.landing import landed_sales_lines, read_landing_listing, read_sales_feed
 from comptoir.sources.rates import read_rate_payloads
@@ -53,7 +53,7 @@ class SalesRun:
     @cached_property
     def lines(self) -> DataFrame:
         """Landed lines of finished .csv files."""
-        return spread_narrow_scan(landed_sales_lines(self.feed, self.listing))
+        return landed_sales_lines(self.feed, self.listing)
 
     # layers -----------------------------------------------------------------
     @cached_property

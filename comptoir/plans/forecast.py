@@ -8,13 +8,12 @@ country's history is one row per month, so the fit never holds sales lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.plans.context import SalesRun
 
 HORIZON_MONTHS = 3
-MIN_HISTORY_MONTHS = 3
 
 
 def monthly_country_revenue(fact: DataFrame, dim_client: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -30,16 +29,19 @@ def monthly_country_revenue(fact: DataFrame, dim_client: DataFrame, dim_date: Da
     )
 
 
-def linear_forecast(monthly: DataFrame, horizon: int = HORIZON_MONTHS, min_months: int = MIN_HISTORY_MONTHS) -> DataFrame:
-    """Forecast per country for the ``horizon`` months after its last month with sales."""
+def linear_forecast(monthly: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Forecast per country for the ``horizon`` months after the last month in the data,
+    the same for every country. One with sales in a single month keeps that level."""
     history = monthly.filter(F.col("revenue").isNotNull())
     fit = history.groupBy("pays").agg(
         F.regr_slope("revenue", "m").alias("slope"),
         F.regr_intercept("revenue", "m").alias("intercept"),
         F.count(F.lit(1)).alias("n_months"),
-        F.max("m").alias("last_m"),
+        F.max("m").alias("own_last"),
         F.avg("revenue").alias("mean_revenue"),
-    ).filter(F.col("n_months") >= min_months)
+    )
+    # one row per country, so one task holds them all
+    fit = fit.withColumn("last_m", F.max("own_last").over(Window.partitionBy()))
     ahead = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     target = F.col("last_m") + F.col("step")
     value = F.coalesce(F.col("intercept") + F.col("slope") * target, F.col("mean_revenue"))

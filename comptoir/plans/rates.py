@@ -128,12 +128,11 @@ def latest_per_day(history: DataFrame) -> DataFrame:
     dated = history.withColumn("rate_date", parse_iso_date("date_update")).filter(
         F.col("rate_date").isNotNull() & F.col("taux").isNotNull()
     )
-    w = Window.partitionBy("rate_date", "target_currency")
-    counted = dated.withColumn("n_payloads", F.count(F.lit(1)).over(w))
-    best = first_per_key(
-        counted, ["rate_date", "target_currency"], [F.col("fetched_at").desc(), F.col("taux").asc(), F.col("payload_id").asc()]
+    newest = F.struct("fetched_at", -F.col("taux"), -F.col("payload_id"))
+    best = dated.groupBy("rate_date", "target_currency").agg(
+        F.max_by(F.struct("taux", "payload_id"), newest).alias("best"), F.count(F.lit(1)).alias("n_payloads")
     )
-    return best.select("rate_date", "target_currency", "taux", "payload_id", F.col("n_payloads").cast("bigint"))
+    return best.select("rate_date", "target_currency", "best.taux", "best.payload_id", "n_payloads")
 
 
 def daily_filled(per_day: DataFrame, currencies=CURRENT_CURRENCIES) -> DataFrame:

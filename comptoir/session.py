@@ -41,20 +41,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has task slots.
-
-    A large input read from many files already has plenty of partitions and is left
-    as it is; a small input held in one unsplittable file (one Parquet row group)
-    would otherwise be parsed by a single task while the other cores idle."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < slots
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        return df
-    return df.repartition(slots) if narrow else df
-
-
 def run_scope_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -9,7 +9,6 @@ from comptoir.sources.catalog import (
     sink_overwrite,
     sink_partitioned,
     sink_query,
-    sink_versioned,
     table_row_count,
 )
 from comptoir.sources.landing import (
@@ -40,6 +39,5 @@ __all__ = [
     "sink_overwrite",
     "sink_partitioned",
     "sink_query",
-    "sink_versioned",
     "table_row_count",
 ]

@@ -7,12 +7,15 @@ switched (for example to a table format installed on the cluster).
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_LOG = logging.getLogger(__name__)
+
 LAYER_COMMENTS = {
     "bronze": "Bronze layer: raw data as received",
     "silver": "Silver layer: cleaned data",
@@ -45,53 +48,83 @@ def create_layers(spark: SparkSession, layers: Layers = Layers()) -> DataFrame:
     return spark.sql("SHOW NAMESPACES").filter(F.col("namespace").isin(names))
 
 
-def sink_overwrite(df: DataFrame, table: str, fmt: str = "parquet") -> None:
-    """Replace a table's rows (and schema) with ``df``."""
-    df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").saveAsTable(table)
+def _new_version(spark: SparkSession, table: str) -> str:
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/{table.replace('.', '__')}__versions/v-{uuid.uuid4().hex}"
 
 
-def sink_versioned(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet") -> str:
-    """Replace a table whose new rows are computed from its current rows.
+def _store(df: DataFrame, path: str, fmt: str, partition_by: str | None = None) -> int:
+    """Write ``df`` to a new folder; return how many rows went by."""
+    counted = Observation()
+    writer = df.observe(counted, F.count(F.lit(1)).alias("n_rows")).write.format(fmt)
+    (writer.partitionBy(partition_by) if partition_by else writer).save(path)
+    return counted.get["n_rows"]
 
-    A table cannot be overwritten by a plan that reads it, so the new rows are written
-    once to a new version folder under the warehouse and the table is pointed at it (a
-    catalog change); on first use the table is created there. Earlier version folders
-    are left for a retention rule, so readers of an older version are not disturbed.
-    Returns the new version's path."""
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    path = f"{base}/{table.replace('.', '__')}__versions/v-{uuid.uuid4().hex}"
-    df.write.format(fmt).save(path)
-    if spark.catalog.tableExists(table):
+
+def _point(spark: SparkSession, table: str, path: str, df: DataFrame, fmt: str, partition_by: str | None = None) -> None:
+    """Let the catalog's ``table`` name the rows in ``path``; files of earlier versions
+    stay, so readers of those are not disturbed."""
+    exists = spark.catalog.tableExists(table)
+    layout = [(f.name, f.dataType) for f in df.schema if f.name != partition_by]
+    layout += [(f.name, f.dataType) for f in df.schema if f.name == partition_by]
+    if exists and [(f.name, f.dataType) for f in spark.table(table).schema] == layout:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
     else:
-        spark.catalog.createTable(table, path=path, source=fmt)
-    return path
+        columns = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in layout)
+        parts = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        if exists:
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING {fmt} {parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+
 
+def _report(table: str, n_rows: int) -> int:
+    _LOG.info("%s: %d rows written", table, n_rows)
+    return n_rows
 
-def sink_query(spark: SparkSession, sql: str, table: str, fmt: str = "parquet") -> None:
+
+def sink_overwrite(df: DataFrame, table: str, fmt: str = "parquet") -> int:
+    """Replace a table's rows (and schema) with ``df``; return the rows written.
+
+    The rows go to a new folder first and the table is then pointed at it. So ``df`` may
+    read the table itself, a failed write leaves the old rows in place, and sessions that
+    share a warehouse but not a catalog never write to the same folder."""
+    path = _new_version(df.sparkSession, table)
+    n_rows = _store(df, path, fmt)
+    _point(df.sparkSession, table, path, df, fmt)
+    return _report(table, n_rows)
+
+
+def sink_query(spark: SparkSession, sql: str, table: str, fmt: str = "parquet") -> int:
     """Create or replace ``table``, schema included, from the result of a SQL query."""
-    sink_overwrite(spark.sql(sql), table, fmt)
+    return sink_overwrite(spark.sql(sql), table, fmt)
 
 
-def sink_append(df: DataFrame, table: str, fmt: str = "parquet") -> None:
-    """Add rows to a table, creating it on first use."""
-    df.write.format(fmt).mode("append").saveAsTable(table)
+def sink_append(df: DataFrame, table: str, fmt: str = "parquet") -> int:
+    """Add rows to a table, creating it in a folder of its own on first use; return the
+    rows written."""
+    if not df.sparkSession.catalog.tableExists(table):
+        return sink_overwrite(df, table, fmt)
+    counted = Observation()
+    df.observe(counted, F.count(F.lit(1)).alias("n_rows")).write.format(fmt).mode("append").saveAsTable(table)
+    return _report(table, counted.get["n_rows"])
 
 
-def sink_partitioned(df: DataFrame, table: str, partition_by: str, fmt: str = "parquet") -> None:
-    """Replace a table laid out in one directory per value of ``partition_by``.
+def sink_partitioned(df: DataFrame, table: str, partition_by: str, fmt: str = "parquet") -> int:
+    """Replace a table laid out in one directory per value of ``partition_by``, in the
+    way of ``sink_overwrite``.
 
     Rows are rebalanced on the partition column first, so each value is written by
     few tasks, while adaptive execution still splits a value that holds a large
     share of the rows instead of sending it all to one task."""
-    (
-        df.hint("rebalance", partition_by)
-        .write.format(fmt)
-        .mode("overwrite")
-        .partitionBy(partition_by)
-        .saveAsTable(table)
-    )
+    spark, path = df.sparkSession, _new_version(df.sparkSession, table)
+    n_rows = _store(df.hint("rebalance", partition_by), path, fmt, partition_by)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {table}")  # the partitions it lists lie in the old folder
+    _point(spark, table, path, df, fmt, partition_by)
+    return _report(table, n_rows)
 
 
 def read_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:

@@ -34,6 +34,10 @@ CSV_NULL_MARKER = "\u0001"
 # Only finished CSV uploads are sales files; '.part' and '.crc' objects are not.
 SALES_FILE_SUFFIX = ".csv"
 
+# File streams pass over files that are much older than the newest one they have seen.
+# Uploads may come late, so every age is taken.
+MAX_FILE_AGE = "36500d"
+
 
 def file_name_of(path: Column | str) -> Column:
     """The part of an object path after its last '/'."""
@@ -51,6 +55,7 @@ def scan_landed_csv(spark: SparkSession, folder: str, *, recursive: bool = False
         spark.read.schema(LANDED_SCHEMA)
         .option("header", True)
         .option("nullValue", CSV_NULL_MARKER)
+        .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("pathGlobFilter", "*" + SALES_FILE_SUFFIX)
         .option("recursiveFileLookup", recursive)

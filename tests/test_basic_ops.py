@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from comptoir.operators import (
     unique_row_key,
 )
 from comptoir.plans.rates import UnusablePayloadError, require_usable
-from comptoir.sources.catalog import create_layers, read_table, sink_query
+from comptoir.sources.catalog import create_layers, read_table, sink_append, sink_overwrite, sink_partitioned, sink_query
 
 
 @pytest.fixture()
@@ -73,16 +74,38 @@ def test_strict_payload_check(spark):
     assert "http_error: 1" in str(err.value) and "bad_json: 1" in str(err.value)
 
 
-def test_versioned_sink_swaps_without_disturbing_old_readers(spark):
-    import uuid
-
-    from comptoir.sources.catalog import sink_versioned
-
+def test_replaced_table_can_read_itself_and_reports_its_rows(spark):
     create_layers(spark)
     table = f"silver.versioned_case_{uuid.uuid4().hex[:6]}"
-    first = sink_versioned(spark, spark.range(3), table)
-    old = spark.read.parquet(first)
-    second = sink_versioned(spark, spark.table(table).union(spark.range(10, 12)), table)
-    assert first != second
+    assert sink_overwrite(spark.range(3), table) == 3
+    old = spark.table(table)
+    old_files = old.inputFiles()
+    assert sink_overwrite(spark.table(table).union(spark.range(10, 12)), table) == 5
     assert sorted(r.id for r in spark.table(table).collect()) == [0, 1, 2, 10, 11]
-    assert old.count() == 3
+    assert spark.read.parquet(*old_files).count() == 3
+    assert sink_append(spark.range(20, 21), table) == 1
+    assert spark.table(table).count() == 6
+
+
+def test_failed_write_keeps_the_old_rows(spark):
+    create_layers(spark)
+    table = f"silver.failed_case_{uuid.uuid4().hex[:6]}"
+    sink_overwrite(spark.range(3), table)
+    with pytest.raises(Exception, match="no rows today"):
+        sink_overwrite(spark.range(2).select(F.raise_error(F.lit("no rows today")).cast("bigint").alias("id")), table)
+    assert spark.table(table).count() == 3
+
+
+def test_sessions_with_one_warehouse_do_not_clash(spark):
+    """A second catalog that knows none of the tables stands for another session."""
+    create_layers(spark)
+    name = f"gold.shared_case_{uuid.uuid4().hex[:6]}"
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "v int, day string")
+    for _ in range(2):
+        assert sink_partitioned(rows, name, "day") == 2
+        assert sorted((r.v, r.day) for r in spark.table(name).collect()) == [(1, "a"), (2, None)]
+        spark.sql(f"DROP TABLE {name}")  # forgets the table; its files stay
+    for _ in range(2):
+        assert sink_append(rows, name) == 2
+        assert spark.table(name).count() == 2
+        spark.sql(f"DROP TABLE {name}")
