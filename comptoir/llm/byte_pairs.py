@@ -1,15 +1,16 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
 Instead of merging pairs one by one, a piece is covered with tokens from the left: an
-Aho-Corasick automaton lists the tokens that start at every byte, and the longest is tried
-first. A sequence of tokens is the one merging would give exactly when every two
-neighbours are compatible, that is, when merging the bytes of the two gives just these two
-tokens. That is remembered for each pair. A position from which no way led on is not tried
-again, so the time grows with the length of the piece.
+Aho-Corasick automaton finds the longest token at each byte, which is tried before the
+shorter ones it begins with. A sequence of tokens is the one merging would give exactly
+when every two neighbours are compatible, that is, when merging the bytes of the two gives
+just these two tokens. That is remembered for each pair. A position from which no way led
+on is not tried again, so the time grows with the length of the piece.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,13 +27,14 @@ from comptoir.llm.rows import boxed, field, read_table, unboxed
 from comptoir.llm.token_words import SPLIT_PATTERN, WordIds, read_ranks, tokenizer_file
 
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
+_ROWS = 500
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+def merge_pairs(piece: bytes, ranks: dict[bytes, int], least: int = 1) -> list[bytes]:
     """Plain BPE: join the neighbours with the lowest rank, leftmost first, until none
-    can be joined."""
+    can be joined or ``least`` parts are left."""
     parts = [piece[i : i + 1] for i in range(len(piece))]
-    while len(parts) > 1:
+    while len(parts) > least:
         rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
         if rank == len(ranks):
             break
@@ -41,7 +43,8 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 
 class BytePairs:
-    """Encodes texts by the ranks of a vocabulary that holds every single byte."""
+    """Encodes texts by the ranks of a trained vocabulary: it holds every single byte, and
+    the two parts of any other token have lower ranks than the token."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
@@ -50,45 +53,79 @@ class BytePairs:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)  # one character a byte
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=1 << 18)(self._compatible)
+        self.prefix: dict[int, int | None] = {}
+        self.edge: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
+        self.compatible = lru_cache(maxsize=1 << 17)(self._compatible)
         self.piece = lru_cache(maxsize=1 << 17)(self._piece)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
-    def _compatible(self, left: int, right: int) -> bool:
-        a, b = self.tokens[left], self.tokens[right]
-        return merge_pairs(a + b, self.ranks) == [a, b]
-
-    def _piece(self, piece: bytes) -> tuple[int, ...]:
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return (whole,)
-        size = len(piece)
-        starting: list[list[int]] = [[] for _ in piece]  # by length, the longest last
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
-            starting[end + 1 - len(self.tokens[token])].append(token)
-        chosen: list[int] = []
-        at = 0
-        while at < size:
-            choices = starting[at]
-            while choices:
-                token = choices.pop()
-                end = at + len(self.tokens[token])
-                if (end == size or starting[end]) and (not chosen or self.compatible(chosen[-1], token)):
-                    chosen.append(token)
-                    at = end
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+        """What stands at one end (0: the first, -1: the last) of a token while it is merged,
+        each with the rank of the merge that ends it."""
+        if (token, side) not in self.edge:
+            part, until, parts = self.tokens[token], len(self.ranks), []
+            while True:
+                parts.append((part, until))
+                if len(part) == 1:
                     break
-            else:
-                at -= len(self.tokens[chosen.pop()])
-        return tuple(chosen)
+                until, part = self.ranks[part], merge_pairs(part, self.ranks, 2)[side]
+            self.edge[token, side] = parts
+        return self.edge[token, side]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text, each match of the split pattern encoded separately."""
-        return [i for piece in self.split(text) for i in self.piece(piece.encode())]
+    def _compatible(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of both tokens gives the two again: no merge across
+        the border comes before those that end its parts. Of equal merges, the left one is
+        first."""
+        for a, a_until in self._edge(left, -1):
+            for b, b_until in self._edge(right, 0):
+                rank = self.ranks.get(a + b)
+                if rank is not None and rank < a_until and rank <= b_until:
+                    return False
+        return True
+
+    def _piece(self, piece: str) -> bytes:
+        whole = piece.encode()
+        token = self.ranks.get(whole)
+        ids = [token] if token is not None else self._covered(whole.decode("latin-1"))
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _shorter(self, token: int) -> int | None:
+        """The longest token that is a beginning of ``token``."""
+        if token not in self.prefix:
+            whole = self.tokens[token]
+            found = (self.ranks.get(whole[:n]) for n in range(len(whole) - 1, 0, -1))
+            self.prefix[token] = next((t for t in found if t is not None), None)
+        return self.prefix[token]
+
+    def _covered(self, text: str) -> list[int]:
+        size, tokens, longest_at = len(text), self.tokens, self.automaton.iter_long
+        chosen: list[int] = []
+        dead = set()  # places from which no way leads to the end
+        at, token = 0, next(longest_at(text))[1]
+        while True:
+            end = at + len(tokens[token])
+            if end not in dead and (not chosen or self.compatible(chosen[-1], token)):
+                chosen.append(token)
+                if end == size:
+                    return chosen
+                at, token = end, next(longest_at(text, end))[1]
+                continue
+            token = self._shorter(token)
+            while token is None:
+                dead.add(at)
+                last = chosen.pop()
+                at -= len(tokens[last])
+                token = self._shorter(last)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian 32-bit integers, each match of the split pattern
+        encoded separately."""
+        return b"".join(map(self.piece, self.split(text)))
 
 
 @lru_cache(maxsize=2)
 def _word_ids(path: str) -> WordIds:
-    return WordIds(BytePairs(read_ranks(path)).encode)
+    return WordIds(BytePairs(read_ranks(path)).encode, 200_000)
 
 
 @lru_cache(maxsize=2)
@@ -111,7 +148,8 @@ def with_ids(docs: DataFrame, *, text: str = "text", ranks_file: str | None = No
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _word_ids(path)
-        for batch in batches:
+        # a few rows at a time: the ids of a text take more room than the text
+        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
             parts = [known.of(t.as_py()) for t in batch.column(1)]
             ends = np.cumsum([0, *map(len, parts)]) // 4
             values = pa.array(np.frombuffer(b"".join(parts), np.int32))
@@ -125,13 +163,18 @@ def decoded(ids: Column, ranks_file: str | None = None) -> Column:
     """The bytes that a list of token ids stands for (NULL for NULL)."""
     path = ranks_file or tokenizer_file(MULTILINGUAL)
 
-    @F.arrow_udf("binary")
-    def join(lists: pa.Array) -> pa.Array:
+    def texts(lists: pa.Array) -> pa.Array:
         tokens = _token_bytes(path).take(lists.flatten())
         sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
         ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
-        return pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.binary()))
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
+        return pc.if_else(lists.is_valid(), joined, pa.scalar(None, pa.binary()))
+
+    @F.arrow_udf("binary")
+    def join(lists: pa.Array) -> pa.Array:
+        # a few rows at a time, since every token is a text of its own until they are joined
+        parts = [texts(lists.slice(at, _ROWS)) for at in range(0, len(lists), _ROWS)]
+        return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
     return join(ids)
 

@@ -29,7 +29,7 @@ CAPACITY = 2048
 ENGLISH = "byte_bpe_50k.tiktoken"
 END = 0
 # Pieces of one length are numbered in groups of about this many.
-_GROUP = 500_000
+_GROUP = 20_000
 
 
 class _Lengths:
@@ -153,7 +153,7 @@ def pack(pieces: DataFrame, *, length: str = "length", capacity: int = CAPACITY)
     before = {}
     seen = np.zeros(capacity + 1, np.int64)
     for size, group, n in grouped.groupBy("size", "group").count().orderBy("size", "group").collect():
-        before[size, group] = int(seen[size])  # one row for each length and half a million pieces
+        before[size, group] = int(seen[size])  # one row for each length and _GROUP pieces
         seen[size] += n
 
     # for each length: from which number on which combination holds its pieces, and where

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -37,32 +37,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def rank_encoder(path: str) -> Callable[[str], list[int]]:
-    """Encode short texts by a rank file, with no special tokens."""
+def rank_encoder(path: str) -> Callable[[str], bytes]:
+    """Encode short texts by a rank file, with no special tokens, into little-endian 32-bit
+    ids."""
     encoding = tiktoken.Encoding(
         os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
     )
-    return encoding.encode_ordinary
+    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 class WordIds(dict):
     """Ids of the parts of texts, as little-endian 32-bit integers. The table is emptied
     when it is full; that only costs time."""
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], most: int = _MOST) -> None:
+    def __init__(self, encode: Callable[[str], bytes], most: int = _MOST) -> None:
         self.encode, self.most = encode, most
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        self[part] = ids = self._ids(f" {part}")
+        self[part] = ids = self.encode(f" {part}")
         return ids
 
-    def _ids(self, text: str) -> bytes:
-        return np.fromiter(self.encode(text), "<u4").tobytes()
-
     def of(self, text: str) -> bytes:
         """The ids of a whole text."""
         # with no two white-space characters in a row, every space is followed by a word
         first, *parts = _SPACE.split(text) if _WHITE_PAIR.search(text) else text.split(" ")
-        return b"".join([self._ids(first), *map(self.__getitem__, parts)])
+        return b"".join([self.encode(first), *map(self.__getitem__, parts)])
