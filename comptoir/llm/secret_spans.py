@@ -68,23 +68,31 @@ def _located(found: Column, gaps: Column, order: int) -> Column:
 
 def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits a character, of any ``window`` consecutive
-    characters (NULL for shorter strings). The sum of c * log2(c) over the character
-    counts c changes only by the character that enters and the one that leaves."""
-    chars = F.split(candidate, "")
-    weigh = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(0.0)
-
-    def step(state: Column, at: Column) -> Column:
-        held = F.slice(chars, F.greatest(at - window, F.lit(1)), F.least(at - 1, F.lit(window)))
-        enters, leaves = F.element_at(chars, at), F.when(at > window, F.get(chars, at - window - 1))
-        count = lambda char: F.size(F.filter(held, lambda c: c == char))
-        gone = F.when(leaves.isNull(), 0).otherwise(count(leaves))
-        here = count(enters) - F.when(leaves == enters, 1).otherwise(0)
-        total = state["sum"] - F.when(gone > 0, weigh(gone) - weigh(gone - 1)).otherwise(0.0) + weigh(here + 1) - weigh(here)
-        entropy = F.when(at >= window, F.lit(math.log2(window)) - total / window)
-        return F.struct(total.alias("sum"), F.greatest(state["best"], entropy).alias("best"))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("double").alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), start, step)["best"]
+    characters of a string without spaces (NULL for shorter ones). The sum of c * log2(c)
+    over the character counts c changes only by the character that enters and the one
+    that leaves, so the time grows with the length of the string."""
+    weight = [c * math.log2(c) if c else 0.0 for c in range(window + 1)]
+    change = F.array(F.lit(0.0), *[F.lit(b - a) for a, b in zip(weight, weight[1:], strict=False)])
+
+    def best(state: Column) -> Column:
+        complete = ~F.startswith(state["held"], F.lit(" "))  # nothing left of the padding
+        return F.greatest(state["best"], F.when(complete, F.lit(math.log2(window)) - state["sum"] / window))
+
+    def step(state: Column, enters: Column) -> Column:
+        held = state["held"]
+        kept = F.substring(held, 2, window - 1)
+        count = lambda text, char: F.length(text) - F.length(F.replace(text, char))
+        gone, here = count(held, F.substring(held, 1, 1)), count(kept, enters) + 1
+        return F.struct(
+            F.concat(kept, enters).alias("held"),
+            (state["sum"] - F.get(change, gone) + F.get(change, here)).alias("sum"),
+            best(state).alias("best"),
+        )
+
+    start = F.struct(
+        F.lit(" " * window).alias("held"), F.lit(weight[window]).alias("sum"), F.lit(None).cast("double").alias("best")
+    )
+    return F.aggregate(F.split(candidate, ""), start, step, best)
 
 
 def looks_random(candidate: Column, allowed: Sequence[str] = ALLOWED) -> Column:
