@@ -8,9 +8,10 @@ the same frame: the eight business columns plus ``source_file``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 # Business columns of a sales line, in file order.
 SALES_COLUMNS = (
@@ -45,23 +46,32 @@ def file_name_of(path: Column | str) -> Column:
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 
-def scan_landed_csv(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """Read every ``*.csv`` file of a landing folder as all-text lines.
+def landed_lines(reader: DataFrameReader | DataStreamReader, folder: str, name_column: str | None = None) -> DataFrame:
+    """All-text lines of the ``*.csv`` files of a landing folder, with ``source_file``.
 
-    Quotes are honoured, an unquoted empty field becomes NULL while a quoted one stays
-    an empty text, and each line carries the name of the file it came from. The scan is
-    split across tasks like any file source."""
-    reader = (
-        spark.read.schema(LANDED_SCHEMA)
+    Quotes are honoured, and an unquoted empty field becomes NULL while a quoted one stays
+    an empty text. ``source_file`` is the file's own name or, for a folder that Spark wrote
+    with ``partitionBy(name_column)``, the value of that column."""
+    schema = T.StructType(LANDED_SCHEMA.fields + ([T.StructField(name_column, T.StringType())] if name_column else []))
+    lines = (
+        reader.schema(schema)
         .option("header", True)
         .option("nullValue", CSV_NULL_MARKER)
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
         .option("pathGlobFilter", "*" + SALES_FILE_SUFFIX)
-        .option("recursiveFileLookup", recursive)
+        .csv(folder)
     )
-    df = reader.csv(folder)
-    return df.select(*SALES_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
+    if name_column:
+        lines = lines.filter(F.endswith(F.col(name_column), F.lit(SALES_FILE_SUFFIX)))
+    return lines.select(*SALES_COLUMNS, F.col(name_column or "_metadata.file_name").alias("source_file"))
+
+
+def scan_landed_csv(
+    spark: SparkSession, folder: str, *, recursive: bool = False, name_column: str | None = None
+) -> DataFrame:
+    """Read every sales file that has landed in ``folder`` (see ``landed_lines``). The
+    scan is split across tasks like any file source."""
+    return landed_lines(spark.read.option("recursiveFileLookup", recursive), folder, name_column)
 
 
 def read_sales_feed(spark: SparkSession, path: str) -> DataFrame:
