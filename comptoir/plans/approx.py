@@ -28,7 +28,7 @@ def distinct_clients_monthly(silver: DataFrame) -> DataFrame:
 
 def approx_distinct_clients_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct ordering customers per month (HLL sketch), exact row counts."""
-    return distinct_clients_monthly(SalesRun(spark, data_dir).silver).orderBy("annee", "mois")
+    return distinct_clients_monthly(SalesRun(spark, data_dir).silver_rows).orderBy("annee", "mois")
 
 
 def revenue_quantiles(silver: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def revenue_quantiles(silver: DataFrame) -> DataFrame:
 
 def approx_revenue_quantiles_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line totals per segment."""
-    return revenue_quantiles(SalesRun(spark, data_dir).silver).orderBy("segment_prix", "p")
+    return revenue_quantiles(SalesRun(spark, data_dir).silver_rows).orderBy("segment_prix", "p")
 
 
 def top_products_by_lines(silver: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
@@ -62,4 +62,4 @@ def top_products_by_lines(silver: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products on most silver lines."""
-    return top_products_by_lines(SalesRun(spark, data_dir).silver)
+    return top_products_by_lines(SalesRun(spark, data_dir).silver_rows)

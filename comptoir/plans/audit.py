@@ -177,7 +177,7 @@ def preview(df: DataFrame, n: int = 5, order_by=("id_commande",)) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A bounded preview of the silver table: first n rows by order id."""
-    return preview(SalesRun(spark, data_dir).silver, n)
+    return preview(SalesRun(spark, data_dir).silver_rows, n)
 
 
 def reconciliation(silver: DataFrame) -> DataFrame:
@@ -200,7 +200,7 @@ def reconciliation(silver: DataFrame) -> DataFrame:
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver lines whose stated total does not match quantity x unit price."""
-    return reconciliation(SalesRun(spark, data_dir).silver)
+    return reconciliation(SalesRun(spark, data_dir).silver_rows)
 
 
 # DuckDB statements of the audits, over views sales_feed and landing_files.
@@ -354,7 +354,7 @@ def discounts(silver: DataFrame) -> DataFrame:
 
 def discount_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounts granted per month and price segment, from stated totals against gross."""
-    return discounts(SalesRun(spark, data_dir).silver).orderBy("annee", "mois", "segment_prix")
+    return discounts(SalesRun(spark, data_dir).silver_rows).orderBy("annee", "mois", "segment_prix")
 
 
 DISCOUNT_BY_SEGMENT_MONTH_SQL = _star() + """

@@ -13,7 +13,8 @@ from comptoir.operators.aggregate import publish_revenue
 from comptoir.operators.graph import connected_components
 from comptoir.operators.keys import ordered_positions
 from comptoir.plans.context import SalesRun
-from comptoir.plans.reports import client_revenue, revenue_desc
+from comptoir.plans.reports import revenue_desc
+from comptoir.plans.totals import name_totals
 from comptoir.session import materialize
 
 # Names shorter than this are only linked when their keys are equal.
@@ -34,7 +35,7 @@ def first_last_orders(silver: DataFrame) -> DataFrame:
 
 def client_first_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: first and last order date, order count, active days and revenue."""
-    return publish_revenue(first_last_orders(SalesRun(spark, data_dir).silver), ["revenue"])
+    return publish_revenue(first_last_orders(SalesRun(spark, data_dir).silver_rows), ["revenue"])
 
 
 def new_clients(silver: DataFrame) -> DataFrame:
@@ -91,22 +92,28 @@ def _quintile(position: str, n: int) -> F.Column:
     return (F.lit(5) - F.floor(F.lit(5) * (F.col(position) - F.lit(1)) / F.lit(n))).cast("int")
 
 
-def rfm_scores(history: DataFrame, ref_date=None) -> DataFrame:
+def recency_frequency_value(history: DataFrame, ref_date) -> DataFrame:
+    """Days from the last order to ``ref_date``, order count and revenue of every customer
+    with a dated order."""
+    return history.filter(F.col("last_order").isNotNull()).select(
+        "client",
+        F.datediff(F.lit(ref_date), "last_order").cast("int").alias("recency_days"),
+        F.col("n_orders").alias("frequency"),
+        F.col("revenue").cast("double").alias("monetary"),
+    )
+
+
+def dated_history(run: SalesRun) -> tuple:
+    """The order history of all customers and the day after the greatest order date. Both
+    read the few silver columns they need from one copy."""
+    orders = materialize(run.silver_rows.select("client", "date_commande", "montant_total_eur"))
+    return first_last_orders(orders), orders.agg(F.date_add(F.max("date_commande"), 1)).first()[0]
+
+
+def rfm_scores(history: DataFrame, ref_date) -> DataFrame:
     """Recency, frequency and monetary value with 1-5 quintile scores (5 is best).
     Positions come from distributed global orderings, not one-task windows."""
-    rows = history.filter(F.col("last_order").isNotNull())
-    if ref_date is None:
-        ref = rows.agg(F.date_add(F.max("last_order"), 1)).first()[0]
-    else:
-        ref = ref_date
-    base = materialize(
-        rows.select(
-            "client",
-            F.datediff(F.lit(ref), "last_order").cast("int").alias("recency_days"),
-            F.col("n_orders").alias("frequency"),
-            F.col("revenue").cast("double").alias("monetary"),
-        )
-    )
+    base = materialize(recency_frequency_value(history, ref_date))
     n = base.count()
     if n == 0:
         return base.withColumns({"r_score": F.lit(None).cast("int"), "f_score": F.lit(None).cast("int"), "m_score": F.lit(None).cast("int")})
@@ -120,10 +127,8 @@ def rfm_scores(history: DataFrame, ref_date=None) -> DataFrame:
 def client_rfm_scores(spark: SparkSession, data_dir: str, ref_date=None) -> DataFrame:
     """Recency, frequency and monetary value per customer, scored 1 to 5 by quintile.
     ``ref_date`` defaults to the day after the greatest silver order date."""
-    run = SalesRun(spark, data_dir)
-    if ref_date is None:
-        ref_date = run.silver.agg(F.date_add(F.max("date_commande"), 1)).first()[0]
-    return rfm_scores(first_last_orders(run.silver), ref_date)
+    history, day_after = dated_history(SalesRun(spark, data_dir))
+    return rfm_scores(history, day_after if ref_date is None else ref_date)
 
 
 def pareto(per_client: DataFrame) -> DataFrame:
@@ -148,8 +153,7 @@ def pareto(per_client: DataFrame) -> DataFrame:
 
 def client_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue concentration across customers."""
-    run = SalesRun(spark, data_dir)
-    return pareto(client_revenue(run.fact_by_client, run.dim_client)).orderBy("revenue_rank")
+    return pareto(name_totals(SalesRun(spark, data_dir).silver_rows, "client", "pays")).orderBy("revenue_rank")
 
 
 def multi_country(silver: DataFrame) -> DataFrame:

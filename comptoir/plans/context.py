@@ -63,12 +63,18 @@ class SalesRun:
         return bronze_sales(self.lines, self.at)
 
     @cached_property
-    def silver(self) -> DataFrame:
-        """Silver rows, written once to the checkpoint folder: the dimensions, the fact
-        and the reports of a run all read them back instead of re-typing the raw lines."""
+    def silver_rows(self) -> DataFrame:
+        """Silver rows as a plan, for reports that read them once: only the columns they
+        name are typed, and nothing is written."""
         from comptoir.plans.silver import silver_sales
 
-        return materialize(silver_sales(self.bronze, self.at))
+        return silver_sales(self.bronze, self.at)
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        """Silver rows, written once to the checkpoint folder, for jobs that read them
+        several times, as the dimensions and the fact do."""
+        return materialize(self.silver_rows)
 
     @cached_property
     def dim_client(self) -> DataFrame:
@@ -94,42 +100,6 @@ class SalesRun:
 
         return fact_sales(self.silver, self.dim_client, self.dim_product)
 
-    @cached_property
-    def fact_by_date(self) -> DataFrame:
-        """The fact's date-side columns, one row per silver row, without the customer and
-        product keys: reports by period read nothing else, so they skip both key lookups
-        (two joins of the sales rows) when the fact is derived rather than read."""
-        from comptoir.functions.calendar import date_key
-
-        return self.silver.select(
-            "id_commande", date_key("date_commande").alias("sk_date"), "quantite", "prix_unitaire_eur",
-            "montant_total_eur", "montant_brut",
-        )
-
-    def _fact_with(self, *lookups) -> DataFrame:
-        from comptoir.functions.calendar import date_key
-        from comptoir.operators.lookup import lookup_key
-
-        keyed, keys = self.silver, []
-        for dim, name, key in lookups:
-            keyed = lookup_key(keyed, dim, name, key)
-            keys.append(key)
-        return keyed.select(
-            "id_commande", *keys, date_key("date_commande").alias("sk_date"), "quantite", "prix_unitaire_eur",
-            "montant_total_eur", "montant_brut",
-        )
-
-    @cached_property
-    def fact_by_client(self) -> DataFrame:
-        """The fact with the customer key only, for reports that never read the product
-        key: the product dimension and its join are skipped."""
-        return self._fact_with((self.dim_client, "client", "sk_client"))
-
-    @cached_property
-    def fact_by_product(self) -> DataFrame:
-        """The fact with the product key only, for reports that never read the customer key."""
-        return self._fact_with((self.dim_product, "produit", "sk_produit"))
-
     @cached_property
     def rate_history(self) -> DataFrame:
         from comptoir.plans.rates import bronze_rates
@@ -140,15 +110,19 @@ class SalesRun:
 class CatalogRun(SalesRun):
     """A run over the tables a previous build wrote (``plans.build.run_sales_build``):
     silver, the dimensions and the fact are read from the catalog instead of being
-    derived again, so reports cost one scan of the gold tables."""
+    derived again."""
 
     def _table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.layers.table(layer, name))
 
     @cached_property
-    def silver(self) -> DataFrame:
+    def silver_rows(self) -> DataFrame:
         return self._table("silver", "ventes_clean")
 
+    @cached_property
+    def silver(self) -> DataFrame:
+        return self.silver_rows
+
     @cached_property
     def dim_client(self) -> DataFrame:
         return self._table("gold", "dim_client")
@@ -166,15 +140,3 @@ class CatalogRun(SalesRun):
         from comptoir.plans.star import FACT_COLUMNS
 
         return self._table("gold", "fact_ventes").select(*FACT_COLUMNS)
-
-    @cached_property
-    def fact_by_date(self) -> DataFrame:
-        return self.fact
-
-    @cached_property
-    def fact_by_client(self) -> DataFrame:
-        return self.fact
-
-    @cached_property
-    def fact_by_product(self) -> DataFrame:
-        return self.fact

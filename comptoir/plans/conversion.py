@@ -6,10 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.functions.measures import exact_sum
 from comptoir.plans.context import SalesRun
 from comptoir.plans.rates import CURRENT_CURRENCIES, current_rates, daily_filled, latest_per_day
-from comptoir.plans.reports import client_revenue
+from comptoir.plans.totals import day_totals, name_totals
 
 
 def converted_current(per_client: DataFrame, current: DataFrame) -> DataFrame:
@@ -39,22 +38,15 @@ def revenue_converted_current(spark: SparkSession, data_dir: str) -> DataFrame:
     from comptoir.plans.rates import bronze_rates
 
     current = current_rates(bronze_rates(run.payloads, run.at, keep_fetched_at=True))
-    return converted_current(client_revenue(run.fact_by_client, run.dim_client), current)
+    return converted_current(name_totals(run.silver_rows, "client", "pays"), current)
 
 
-def converted_asof(fact: DataFrame, dim_date: DataFrame, filled: DataFrame, currencies=CURRENT_CURRENCIES) -> DataFrame:
+def converted_asof(days: DataFrame, filled: DataFrame, currencies=CURRENT_CURRENCIES) -> DataFrame:
     """Monthly revenue per currency, each sale at the rate of its order day.
 
-    Facts are first summed per order day (exact decimal), so the rate join works on
-    one row per day and currency instead of one per sale; multiplying a day's exact
-    total by the day's rate equals summing each sale times that rate."""
-    days = (
-        fact.filter(F.col("sk_date").isNotNull())
-        .groupBy("sk_date")
-        .agg(exact_sum("montant_total_eur").alias("_eur"), F.count("montant_total_eur").alias("_n_amounts"))
-        .join(dim_date, "sk_date")
-        .select("date_commande", "annee", "mois", "_eur", "_n_amounts")
-    )
+    ``days`` holds exact totals per order day, so the rate join works on one row per day
+    and currency instead of one per sale; multiplying a day's exact total by the day's
+    rate equals summing each sale times that rate."""
     # one row per (day, currency): each day row expanded over the fixed currency list
     grid = days.withColumn("target_currency", F.explode(F.array(*[F.lit(c) for c in currencies])))
     rated = grid.join(
@@ -64,9 +56,9 @@ def converted_asof(fact: DataFrame, dim_date: DataFrame, filled: DataFrame, curr
     )
     has_rate = F.col("taux").isNotNull()
     out = rated.groupBy("annee", "mois", "target_currency").agg(
-        F.sum("_eur").alias("revenue_eur"),
-        F.sum(F.when(has_rate, F.col("_eur").cast("double") * F.col("taux"))).alias("revenue_converted"),
-        F.sum(F.when(~has_rate, F.col("_n_amounts")).otherwise(F.lit(0))).cast("bigint").alias("n_unconverted"),
+        F.sum("chiffre_affaires").alias("revenue_eur"),
+        F.sum(F.when(has_rate, F.col("chiffre_affaires").cast("double") * F.col("taux"))).alias("revenue_converted"),
+        F.sum(F.when(~has_rate, F.col("n_amounts")).otherwise(F.lit(0))).cast("bigint").alias("n_unconverted"),
     )
     return out.select(
         "annee", "mois", "target_currency", F.col("revenue_eur").cast("double").alias("revenue_eur"),
@@ -80,7 +72,7 @@ def revenue_converted_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     from comptoir.plans.rates import bronze_rates
 
     filled = daily_filled(latest_per_day(bronze_rates(run.payloads, run.at, keep_fetched_at=True)))
-    return converted_asof(run.fact_by_date, run.dim_date, filled).orderBy("annee", "mois", "target_currency")
+    return converted_asof(day_totals(run.silver_rows), filled).orderBy("annee", "mois", "target_currency")
 
 
 # DuckDB statements of the conversions: the star-schema CTEs joined with the rate CTEs.

@@ -12,20 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comptoir.plans.context import SalesRun
+from comptoir.plans.totals import name_month_totals
 
 HORIZON_MONTHS = 3
 
 
-def monthly_country_revenue(fact: DataFrame, dim_client: DataFrame, dim_date: DataFrame) -> DataFrame:
+def monthly_country_revenue(silver: DataFrame) -> DataFrame:
     """Exact revenue per (pays, month index) where month index = year * 12 + month - 1."""
-    per_day_client = fact.filter(F.col("sk_client").isNotNull() & F.col("sk_date").isNotNull()).groupBy(
-        "sk_client", "sk_date"
-    ).agg(F.sum(F.col("montant_total_eur").try_cast("decimal(38,6)")).alias("rev"))
-    with_dims = per_day_client.join(dim_client.select("sk_client", "pays"), "sk_client").join(
-        dim_date.select("sk_date", "annee", "mois"), "sk_date"
-    )
-    return with_dims.groupBy("pays", (F.col("annee") * 12 + F.col("mois") - 1).alias("m")).agg(
-        F.sum("rev").cast("double").alias("revenue")
+    months = name_month_totals(silver, "client", "pays")
+    return months.groupBy("pays", (F.col("annee") * 12 + F.col("mois") - 1).alias("m")).agg(
+        F.sum("chiffre_affaires").cast("double").alias("revenue")
     )
 
 
@@ -58,6 +54,5 @@ def linear_forecast(monthly: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFr
 
 def revenue_forecast_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next three months' revenue per customer country from a linear trend."""
-    run = SalesRun(spark, data_dir)
-    monthly = monthly_country_revenue(run.fact_by_client, run.dim_client, run.dim_date)
+    monthly = monthly_country_revenue(SalesRun(spark, data_dir).silver_rows)
     return linear_forecast(monthly).orderBy(F.col("pays").asc_nulls_first(), "step")

@@ -11,8 +11,9 @@ from comptoir.functions.calendar import iso_weekday, month_start, utc_date
 from comptoir.functions.measures import exact_sum, ratio
 from comptoir.operators.aggregate import publish_revenue
 from comptoir.plans.context import SalesRun
-from comptoir.plans.reports import daily_measures, sales_over_time
+from comptoir.plans.reports import period_totals
 from comptoir.plans.star import calendar_parts
+from comptoir.plans.totals import day_totals
 
 SECONDS_PER_DAY = 86_400
 
@@ -31,8 +32,7 @@ def running_by_month(monthly: DataFrame) -> DataFrame:
 
 def running_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue with its year-to-date running total."""
-    run = SalesRun(spark, data_dir)
-    days = daily_measures(run.fact_by_date, run.dim_date)
+    days = day_totals(SalesRun(spark, data_dir).silver_rows)
     monthly = days.groupBy("annee", "mois").agg(
         F.sum("nb_commandes").alias("nb_commandes"), F.sum("chiffre_affaires").alias("chiffre_affaires")
     )
@@ -55,23 +55,17 @@ def growth_yoy(monthly: DataFrame) -> DataFrame:
 
 def revenue_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue against the same month a year earlier."""
-    run = SalesRun(spark, data_dir)
-    monthly = sales_over_time(run.fact_by_date, run.dim_date, "month")
+    monthly = period_totals(day_totals(SalesRun(spark, data_dir).silver_rows), "month")
     return growth_yoy(monthly).orderBy("annee", "mois")
 
 
-def weekday_profile(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Orders, revenue and average order value per ISO weekday, summed per day first."""
-    days = fact.filter(F.col("sk_date").isNotNull()).groupBy("sk_date").agg(
-        F.count("id_commande").alias("nb_commandes"),
-        exact_sum("montant_total_eur").alias("chiffre_affaires"),
-        F.count("montant_total_eur").alias("_n_amounts"),
-    )
-    by_day = days.join(dim_date, "sk_date").withColumn("iso_weekday", iso_weekday("date_commande"))
+def weekday_profile(days: DataFrame) -> DataFrame:
+    """Orders, revenue and average order value per ISO weekday, from daily totals."""
+    by_day = days.withColumn("iso_weekday", iso_weekday("date_commande"))
     out = by_day.groupBy("iso_weekday").agg(
         F.sum("nb_commandes").cast("bigint").alias("nb_commandes"),
         F.sum("chiffre_affaires").alias("chiffre_affaires"),
-        F.sum("_n_amounts").alias("_n_amounts"),
+        F.sum("n_amounts").alias("_n_amounts"),
     )
     return publish_revenue(out).select(
         "iso_weekday", "nb_commandes", "chiffre_affaires",
@@ -81,8 +75,7 @@ def weekday_profile(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count, revenue and average order value per ISO weekday."""
-    run = SalesRun(spark, data_dir)
-    return weekday_profile(run.fact_by_date, run.dim_date)
+    return weekday_profile(day_totals(SalesRun(spark, data_dir).silver_rows))
 
 
 def anomaly_days(daily: DataFrame, z_limit: float = 3.0, lookback_days: int = 28, min_days: int = 7) -> DataFrame:
@@ -113,8 +106,7 @@ def sales_anomaly_days(spark: SparkSession, data_dir: str, z_limit: float = 3.0)
 
     The window is ordered over the daily series, which holds one row per calendar day
     with sales (a few thousand rows for decades of data), not over sales lines."""
-    run = SalesRun(spark, data_dir)
-    daily = sales_over_time(run.fact_by_date, run.dim_date, "day")
+    daily = period_totals(day_totals(SalesRun(spark, data_dir).silver_rows), "day")
     return anomaly_days(daily, z_limit).orderBy("date_commande")
 
 

@@ -38,7 +38,7 @@ def gold_checks(fact: DataFrame, table_name: str = "gold.fact_ventes") -> DataFr
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six silver rules with their violation counts and verdicts."""
-    return silver_checks(SalesRun(spark, data_dir).silver)
+    return silver_checks(SalesRun(spark, data_dir).silver_rows)
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

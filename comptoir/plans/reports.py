@@ -1,8 +1,9 @@
-"""Revenue reports over the star schema.
+"""Revenue reports.
 
-Every report aggregates the fact on its surrogate key first (partial aggregation in
-each task, so a hot customer or day is combined before any shuffle) and only then
-joins the now small per-key result to the dimension. Revenue is the exact decimal
+Over a stored star schema a report aggregates the fact on its surrogate key first (tasks
+combine their rows, so a hot customer or day is small before any shuffle) and only then
+joins the per-key result to the dimension. The jobs that start from the landed lines take
+the same totals straight from silver (``plans.totals``). Revenue is the exact decimal
 sum of the stated line totals, published as a double; it never uses the gross amount.
 """
 
@@ -15,6 +16,7 @@ from comptoir.functions.calendar import iso_week_year
 from comptoir.functions.measures import ratio
 from comptoir.operators.aggregate import count_and_revenue, publish_revenue
 from comptoir.plans.context import SalesRun
+from comptoir.plans.totals import day_totals, name_month_totals, name_totals
 
 MEASURES = ("nb_commandes", "chiffre_affaires")
 
@@ -46,17 +48,27 @@ def client_revenue(fact: DataFrame, dim_client: DataFrame) -> DataFrame:
     return per_key.join(dim_client, "sk_client", "inner").select("client", "pays", *MEASURES)
 
 
+def ranked_clients(per_client: DataFrame) -> DataFrame:
+    """Every customer by revenue, highest first, ties by name; no limit."""
+    return publish_revenue(per_client).select("client", "pays", *MEASURES).orderBy(*revenue_desc("client"))
+
+
 def top_clients(fact: DataFrame, dim_client: DataFrame) -> DataFrame:
-    """Every customer ranked by revenue, highest first, ties by name; no limit."""
-    return publish_revenue(client_revenue(fact, dim_client)).orderBy(*revenue_desc("client"))
+    """``ranked_clients`` over the star schema."""
+    return ranked_clients(client_revenue(fact, dim_client))
 
 
-def revenue_by_country_report(fact: DataFrame, dim_client: DataFrame) -> DataFrame:
+def country_totals(per_client: DataFrame) -> DataFrame:
     """Measures per customer country as kept by the dimension (NULL its own group)."""
-    per_country = _regroup(client_revenue(fact, dim_client), ["pays"])
+    per_country = _regroup(per_client, ["pays"])
     return publish_revenue(per_country).select("pays", *MEASURES).orderBy(*revenue_desc("pays"))
 
 
+def revenue_by_country_report(fact: DataFrame, dim_client: DataFrame) -> DataFrame:
+    """``country_totals`` over the star schema."""
+    return country_totals(client_revenue(fact, dim_client))
+
+
 # periods ------------------------------------------------------------------------
 
 
@@ -67,9 +79,13 @@ def daily_measures(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def sales_over_time(fact: DataFrame, dim_date: DataFrame, grain: str = "month") -> DataFrame:
+    """``period_totals`` over the star schema."""
+    return period_totals(daily_measures(fact, dim_date), grain)
+
+
+def period_totals(days: DataFrame, grain: str = "month") -> DataFrame:
     """Measures per ``day``, ``week`` (ISO year and week), ``month``, ``quarter`` or
     ``year``; periods without sales are absent; ordered by period."""
-    days = daily_measures(fact, dim_date)
     if grain == "day":
         out = days.select("date_commande", *MEASURES)
         keys = ["date_commande"]
@@ -95,9 +111,13 @@ def sales_over_time(fact: DataFrame, dim_date: DataFrame, grain: str = "month")
 
 
 def sales_by_segment(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """``segment_totals`` over the star schema."""
+    return segment_totals(_by_key(fact, "sk_produit").join(dim_product, "sk_produit", "inner"))
+
+
+def segment_totals(per_product: DataFrame) -> DataFrame:
     """Measures and share of revenue per product segment (the dimension's label).
     The share window runs over at most three rows."""
-    per_product = _by_key(fact, "sk_produit").join(dim_product, "sk_produit", "inner")
     per_segment = _regroup(per_product, ["segment_prix"])
     total = F.sum("chiffre_affaires").over(Window.partitionBy())
     out = per_segment.withColumn("revenue_share", ratio(F.col("chiffre_affaires"), total))
@@ -109,50 +129,42 @@ def sales_by_segment(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def top_clients_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by revenue: order count and summed stated totals per customer and country."""
-    run = SalesRun(spark, data_dir)
-    return top_clients(run.fact_by_client, run.dim_client)
+    return ranked_clients(name_totals(SalesRun(spark, data_dir).silver_rows, "client", "pays"))
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per customer country."""
-    run = SalesRun(spark, data_dir)
-    return revenue_by_country_report(run.fact_by_client, run.dim_client)
+    return country_totals(name_totals(SalesRun(spark, data_dir).silver_rows, "client", "pays"))
 
 
 def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per order day."""
-    run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact_by_date, run.dim_date, "day")
+    return period_totals(day_totals(SalesRun(spark, data_dir).silver_rows), "day")
 
 
 def sales_by_iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per ISO week."""
-    run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact_by_date, run.dim_date, "week")
+    return period_totals(day_totals(SalesRun(spark, data_dir).silver_rows), "week")
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per calendar month."""
-    run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact_by_date, run.dim_date, "month")
+    return period_totals(day_totals(SalesRun(spark, data_dir).silver_rows), "month")
 
 
 def sales_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per calendar quarter."""
-    run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact_by_date, run.dim_date, "quarter")
+    return period_totals(day_totals(SalesRun(spark, data_dir).silver_rows), "quarter")
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per calendar year."""
-    run = SalesRun(spark, data_dir)
-    return sales_over_time(run.fact_by_date, run.dim_date, "year")
+    return period_totals(day_totals(SalesRun(spark, data_dir).silver_rows), "year")
 
 
 def sales_by_price_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count, revenue and revenue share per product price segment."""
-    run = SalesRun(spark, data_dir)
-    return sales_by_segment(run.fact_by_product, run.dim_product)
+    return segment_totals(name_totals(SalesRun(spark, data_dir).silver_rows, "produit", "segment_prix"))
 
 
 def top_clients_by_country(per_client: DataFrame, k: int = 10) -> DataFrame:
@@ -165,46 +177,25 @@ def top_clients_by_country(per_client: DataFrame, k: int = 10) -> DataFrame:
 
 def top_clients_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten highest-revenue customers of each country."""
-    run = SalesRun(spark, data_dir)
-    return top_clients_by_country(client_revenue(run.fact_by_client, run.dim_client), k).orderBy(
-        F.col("pays").asc_nulls_first(), "rank_in_country"
-    )
-
-
-def country_month(fact: DataFrame, dim_client: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Measures per (customer country, year, month); facts need both keys."""
-    per = fact.filter(F.col("sk_client").isNotNull() & F.col("sk_date").isNotNull()).groupBy("sk_client", "sk_date").agg(
-        F.count("id_commande").alias("nb_commandes"), F.sum(F.col("montant_total_eur").try_cast("decimal(38,6)")).alias("chiffre_affaires")
-    )
-    joined = per.join(dim_client.select("sk_client", "pays"), "sk_client").join(dim_date.select("sk_date", "annee", "mois"), "sk_date")
-    return publish_revenue(_regroup(joined, ["pays", "annee", "mois"])).select("pays", "annee", "mois", *MEASURES)
+    per_client = name_totals(SalesRun(spark, data_dir).silver_rows, "client", "pays")
+    return top_clients_by_country(per_client, k).orderBy(F.col("pays").asc_nulls_first(), "rank_in_country")
 
 
 def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and revenue per customer country and calendar month."""
-    run = SalesRun(spark, data_dir)
-    return country_month(run.fact_by_client, run.dim_client, run.dim_date).orderBy(F.col("pays").asc_nulls_first(), "annee", "mois")
+    keys = ["pays", "annee", "mois"]
+    months = name_month_totals(SalesRun(spark, data_dir).silver_rows, "client", "pays")
+    return publish_revenue(_regroup(months, keys)).orderBy(F.col("pays").asc_nulls_first(), "annee", "mois")
 
 
-def segment_quarter(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Measures and within-quarter revenue share per product segment; the share window
-    is per quarter over at most three rows."""
-    per = fact.filter(F.col("sk_produit").isNotNull() & F.col("sk_date").isNotNull()).groupBy("sk_produit", "sk_date").agg(
-        F.count("id_commande").alias("nb_commandes"), F.sum(F.col("montant_total_eur").try_cast("decimal(38,6)")).alias("chiffre_affaires")
-    )
-    joined = per.join(dim_product.select("sk_produit", "segment_prix"), "sk_produit").join(
-        dim_date.select("sk_date", "annee", "trimestre"), "sk_date"
-    )
-    grouped = _regroup(joined, ["annee", "trimestre", "segment_prix"])
+def segment_revenue_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and share per product segment within each calendar quarter. The share
+    window is per quarter, over at most three rows."""
+    keys = ["annee", "trimestre", "segment_prix"]
+    grouped = _regroup(name_month_totals(SalesRun(spark, data_dir).silver_rows, "produit", "segment_prix"), keys)
     total = F.sum("chiffre_affaires").over(Window.partitionBy("annee", "trimestre"))
     out = grouped.withColumn("quarter_share", ratio(F.col("chiffre_affaires"), total))
-    return publish_revenue(out).select("annee", "trimestre", "segment_prix", *MEASURES, "quarter_share")
-
-
-def segment_revenue_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and share per product segment within each calendar quarter."""
-    run = SalesRun(spark, data_dir)
-    return segment_quarter(run.fact_by_product, run.dim_product, run.dim_date).orderBy("annee", "trimestre", "segment_prix")
+    return publish_revenue(out).orderBy(*keys)
 
 
 # DuckDB statements of the reports (extend the star-schema CTEs).

@@ -13,8 +13,9 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.plans.clients import first_last_orders, rfm_scores
+from comptoir.plans.clients import dated_history, recency_frequency_value
 from comptoir.plans.context import SalesRun
+from comptoir.session import materialize
 
 N_SEGMENTS = 4
 SEED = 7
@@ -51,6 +52,5 @@ def cluster_customers(rfm: DataFrame, k: int = N_SEGMENTS, seed: int = SEED) ->
 
 def client_segments_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers clustered into behaviour segments from recency, frequency and value."""
-    run = SalesRun(spark, data_dir)
-    ref = run.silver.agg(F.date_add(F.max("date_commande"), 1)).first()[0]
-    return cluster_customers(rfm_scores(first_last_orders(run.silver), ref))
+    history, day_after = dated_history(SalesRun(spark, data_dir))
+    return cluster_customers(materialize(recency_frequency_value(history, day_after)))

@@ -23,7 +23,7 @@ from comptoir.functions.text import (
     upper_country,
 )
 from comptoir.operators.dedup import first_per_key, ordering
-from comptoir.session import as_utc
+from comptoir.session import as_utc, materialize
 from comptoir.sources.catalog import Layers, create_layers, read_table, sink_overwrite
 from comptoir.sources.landing import SALES_COLUMNS
 
@@ -150,14 +150,14 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     first reason it was refused.
 
     Exact repeats are first folded into one row with a copy count (combined inside
-    each task), the kept version of every id is found with a grouped limit, and only
+    each task) and written once, since they are read three times; the kept version of every id is found with a grouped limit, and only
     then are the refused copies expanded back to one row per line. No step gathers
     all copies of one id in one task."""
     raw = [*SALES_COLUMNS, "source_file"]
     folded = lines.groupBy(*raw).agg(F.count(F.lit(1)).alias("_copies"))
     typed = folded.select(*raw, "_copies", *[F.col(c).alias(f"_raw_{c}") for c in SALES_COLUMNS])
     typed = type_and_clean(typed.withColumn("_source_file", F.col("source_file")))
-    typed = typed.withColumn("reason", reject_reason())
+    typed = materialize(typed.withColumn("reason", reject_reason()))
 
     invalid = typed.filter(F.col("reason").isNotNull())
     valid = typed.filter(F.col("reason").isNull())
