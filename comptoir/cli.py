@@ -20,6 +20,7 @@ from comptoir.plans import (
     audit,
     bronze,
     build,
+    changes,
     clients,
     conversion,
     forecast,
@@ -32,13 +33,15 @@ from comptoir.plans import (
     segments,
     silver,
     star,
+    summary,
 )
 from comptoir.streaming import rates_history
 
 # Modules whose public functions of (spark, data_dir) are jobs.
 JOB_MODULES = (
     bronze, silver, rates, audit, star, build, quality, reports, periods, clients, products,
-    conversion, incremental, approx, forecast, segments, rates_history,
+    conversion, incremental, approx, forecast, segments, changes, summary,
+    rates_history,
 )
 
 
