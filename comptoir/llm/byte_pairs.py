@@ -6,13 +6,18 @@ shorter ones it begins with. A sequence of tokens is the one merging would give
 when every two neighbours are compatible, that is, when merging the bytes of the two gives
 just these two tokens. That is remembered for each pair. A position from which no way led
 on is not tried again, so the time grows with the length of the piece.
+
+The automaton runs once over all new pieces of a block of texts. Where its longest tokens
+are compatible they are the answer; only the other pieces are searched one by one.
 """
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate, chain, islice, pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -21,13 +26,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from comptoir.llm.rows import boxed, field, read_table, unboxed
-from comptoir.llm.token_words import SPLIT_PATTERN, WordIds, read_ranks, tokenizer_file
+from comptoir.llm.token_words import SPLIT_PATTERN, read_ranks, tokenizer_file, words_of
 
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 _ROWS = 500
+_BORDER = "\u0100"  # no byte, so no token goes past it
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int], least: int = 1) -> list[bytes]:
@@ -56,7 +62,6 @@ class BytePairs:
         self.prefix: dict[int, int | None] = {}
         self.edge: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
         self.compatible = lru_cache(maxsize=1 << 17)(self._compatible)
-        self.piece = lru_cache(maxsize=1 << 17)(self._piece)
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
@@ -83,12 +88,6 @@ class BytePairs:
                     return False
         return True
 
-    def _piece(self, piece: str) -> bytes:
-        whole = piece.encode()
-        token = self.ranks.get(whole)
-        ids = [token] if token is not None else self._covered(whole.decode("latin-1"))
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def _shorter(self, token: int) -> int | None:
         """The longest token that is a beginning of ``token``."""
         if token not in self.prefix:
@@ -97,35 +96,107 @@ class BytePairs:
             self.prefix[token] = next((t for t in found if t is not None), None)
         return self.prefix[token]
 
-    def _covered(self, text: str) -> list[int]:
+    def _covered(self, text: str, chosen: list[int], at: int, token: int | None) -> list[int]:
+        """Go on from the tokens ``chosen`` for the first ``at`` bytes with ``token``, or with
+        other ones for the bytes before if it is None."""
         size, tokens, longest_at = len(text), self.tokens, self.automaton.iter_long
-        chosen: list[int] = []
         dead = set()  # places from which no way leads to the end
-        at, token = 0, next(longest_at(text))[1]
         while True:
-            end = at + len(tokens[token])
-            if end not in dead and (not chosen or self.compatible(chosen[-1], token)):
-                chosen.append(token)
-                if end == size:
-                    return chosen
-                at, token = end, next(longest_at(text, end))[1]
-                continue
-            token = self._shorter(token)
             while token is None:
                 dead.add(at)
                 last = chosen.pop()
                 at -= len(tokens[last])
                 token = self._shorter(last)
+            end = at + len(tokens[token])
+            if end in dead or (chosen and not self.compatible(chosen[-1], token)):
+                token = self._shorter(token)
+                continue
+            chosen.append(token)
+            if end == size:
+                return chosen
+            at, token = end, next(longest_at(text, end))[1]
+
+    def _cover(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces, which are given one character a byte."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
+        found = self.automaton.iter_long(_BORDER.join(pieces))
+        ends, tokens = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
+        piece = np.searchsorted(np.cumsum(sizes), ends, side="right")
+        inner = np.flatnonzero(piece[1:] == piece[:-1])
+        pairs, which = np.unique(tokens[inner] << 32 | tokens[inner + 1], return_inverse=True)
+        fits = np.fromiter((self.compatible(p >> 32, p & 0xFFFFFFFF) for p in pairs.tolist()), bool, len(pairs))
+        apart = inner[~fits[which]] + 1
+        failed, first = np.unique(piece[apart], return_index=True)
+
+        cuts = np.searchsorted(piece, np.arange(len(pieces) + 1))
+        packed = tokens.astype("<u4").tobytes()
+        ids = [packed[a:b] for a, b in pairwise((4 * cuts).tolist())]
+        begins = np.cumsum(sizes) - sizes
+        for i, k, at in zip(failed.tolist(), apart[first].tolist(), (ends[apart[first] - 1] + 1 - begins[failed]).tolist(), strict=True):
+            chosen = self._covered(pieces[i], tokens[cuts[i] : k].tolist(), at, self._shorter(int(tokens[k])))
+            ids[i] = struct.pack(f"<{len(chosen)}I", *chosen)
+        return ids
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """Ids of short texts as little-endian 32-bit integers, each match of the split
+        pattern encoded separately."""
+        pieces = [[t] if t[1:].isalpha() and (t[0] == " " or t[0].isalpha()) else self.split(t) for t in texts]
+        ids, rest = {}, {}
+        for piece in {p for own in pieces for p in own}:
+            whole = piece.encode()
+            token = self.ranks.get(whole)
+            if token is None:
+                rest[piece] = whole.decode("latin-1")
+            else:
+                ids[piece] = token.to_bytes(4, "little")
+        if rest:
+            ids.update(zip(rest, self._cover(list(rest.values())), strict=True))
+        return [ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own]) for own in pieces]
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers, each match of the split pattern
-        encoded separately."""
-        return b"".join(map(self.piece, self.split(text)))
+        """Ids of one text."""
+        return self.encode_all([text])[0]
+
+
+class Encoded(NamedTuple):
+    """Token ids as little-endian 32-bit integers and as decimal numbers, each followed by a
+    comma, and the bytes that they decode to."""
+
+    ids: bytes
+    numbers: str
+    decoded: bytes
+
+
+class KnownWords:
+    """Encoded words, learned for a block of texts at a time. When the table is full, the
+    half that was learned first stays, which holds most of the frequent words."""
+
+    def __init__(self, pairs: BytePairs, most: int = 300_000) -> None:
+        self.pairs, self.most = pairs, most
+        self.numbers = {i: f"{i}," for i in pairs.tokens}
+        self.known: dict[str, Encoded] = {}
+
+    def _encode(self, texts: Sequence[str]) -> list[Encoded]:
+        ids = self.pairs.encode_all(texts)
+        tokens = np.frombuffer(b"".join(ids), "<u4").tolist()
+        cuts = [0, *accumulate(len(own) // 4 for own in ids)]
+        numbers, signs = list(map(self.numbers.__getitem__, tokens)), list(map(self.pairs.tokens.__getitem__, tokens))
+        return [Encoded(own, "".join(numbers[a:b]), b"".join(signs[a:b])) for own, (a, b) in zip(ids, pairwise(cuts), strict=True)]
+
+    def of(self, texts: Sequence[str]) -> Iterator[list[Encoded]]:
+        """Whole texts, as the encoded parts that follow each other in them."""
+        if len(self.known) > self.most:
+            self.known = dict(islice(self.known.items(), self.most // 2))
+        parts = [words_of(t) for t in texts]
+        new = list({w for own in parts for w in own[1:]}.difference(self.known))
+        self.known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
+        for head, own in zip(self._encode([own[0] for own in parts]), parts, strict=True):
+            yield [head, *map(self.known.__getitem__, own[1:])]
 
 
 @lru_cache(maxsize=2)
-def _word_ids(path: str) -> WordIds:
-    return WordIds(BytePairs(read_ranks(path)).encode, 200_000)
+def _known_words(path: str) -> KnownWords:
+    return KnownWords(BytePairs(read_ranks(path)))
 
 
 @lru_cache(maxsize=2)
@@ -147,10 +218,10 @@ def with_ids(docs: DataFrame, *, text: str = "text", ranks_file: str | None = No
     schema = StructType([rows.schema["row"], StructField("ids", ArrayType(IntegerType()))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids(path)
+        known = _known_words(path)
         # a few rows at a time: the ids of a text take more room than the text
         for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
-            parts = [known.of(t.as_py()) for t in batch.column(1)]
+            parts = [b"".join([w.ids for w in words]) for words in known.of(batch.column(1).to_pylist())]
             ends = np.cumsum([0, *map(len, parts)]) // 4
             values = pa.array(np.frombuffer(b"".join(parts), np.int32))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
@@ -179,13 +250,38 @@ def decoded(ids: Column, ranks_file: str | None = None) -> Column:
     return join(ids)
 
 
+def with_round_trip(docs: DataFrame, *, text: str = "text", ranks_file: str | None = None) -> DataFrame:
+    """Every row of ``docs`` with ``n_tokens``, the ``ids`` of its text as decimal numbers
+    joined by commas, and ``decoded``, the bytes these ids stand for.
+
+    NULL and empty texts have no ids. Texts may be of any length, repeated rows are encoded
+    alike, and input columns named like an added one are replaced."""
+    path = ranks_file or tokenizer_file(MULTILINGUAL)
+    rows = boxed(docs).select("row", F.coalesce(field("row", text), F.lit("")).alias("text"))
+    kinds = {"n_tokens": LongType(), "ids": StringType(), "decoded": BinaryType()}
+    schema = StructType([rows.schema["row"], *[StructField(n, t) for n, t in kinds.items()]])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _known_words(path)
+        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
+            n_tokens, ids, decoded_ = [], [], []
+            for words in known.of(batch.column(1).to_pylist()):
+                n_tokens.append(sum([len(w.ids) for w in words]) // 4)
+                ids.append("".join([w.numbers for w in words])[:-1])
+                decoded_.append(b"".join([w.decoded for w in words]))
+            added = [pa.array(n_tokens, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded_, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *added], schema.names)
+
+    return unboxed(rows.mapInArrow(work, schema), docs.columns, {n: F.col(n) for n in kinds})
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many tokens it has, and digests of its ids and of the text
     decoded from them."""
-    encoded = with_ids(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    encoded = with_round_trip(read_table(spark, data_dir, "documents", "doc_id", "text"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids")), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

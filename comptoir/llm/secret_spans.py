@@ -13,7 +13,7 @@ Everything is a column expression over one text, so no rows move.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,32 +38,45 @@ ALLOWED = (
     r"^(?i:sha(?:1|256|384|512)|md5)[-=]",  # labelled checksum
     r"(?i)abcdefghijklmnop|0123456789",  # alphabets
     r"(?i)example|placeholder|changeme|your[_-]",
-    r"^/?(?:[A-Za-z]+[/_-])+[A-Za-z]*$",  # file paths and joined words
+    r"^/?(?:[A-Za-z]++[/_-])++[A-Za-z]*+$",  # file paths and joined words
 )
 
 _SPANS = "array<struct<start:int,order:int,end:int,text:string>>"
+# Arrays are folded in groups of this many elements, since adding one copies the others.
+_GROUP = 200
+_FAR = 2**31 - 1
 
 
-def _located(found: Column, gaps: Column, order: int) -> Column:
-    """Place matches in their text: the k-th match starts after the gaps up to it and the
-    matches before it. ``gaps`` is the text split at the matches."""
-    step = lambda at, m: F.struct(
-        (at["pos"] + F.length(m["gap"]) + F.length(m["text"])).alias("pos"),
-        F.concat(
-            at["spans"],
-            F.array(
-                F.struct(
-                    (at["pos"] + F.length(m["gap"])).alias("start"),
-                    F.lit(order).alias("order"),
-                    (at["pos"] + F.length(m["gap"]) + F.length(m["text"])).alias("end"),
-                    m["text"].alias("text"),
-                )
-            ),
-        ).alias("spans"),
-    )
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda t, g: F.struct(g.alias("gap"), t.alias("text")))
-    start = F.struct(F.lit(0).alias("pos"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(pairs, start, step)["spans"]
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _grouped(values: Column) -> Column:
+    """An array cut into arrays of ``_GROUP`` elements."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / _GROUP).cast("int"))
+    return F.when(F.size(values) > 0, F.transform(numbers, lambda k: F.slice(values, k * _GROUP + 1, _GROUP)))
+
+
+def running(values: Column, join: Callable[[Column, Column], Column], start: int = 0) -> Column:
+    """For each element of an integer array, ``join`` of ``start`` and all elements up to it.
+    ``join`` is associative, like addition or the greater of two."""
+
+    def fold(xs: Column, first: Column) -> Column:
+        return F.aggregate(xs, F.array(first), lambda seen, x: F.concat(seen, F.array(join(F.element_at(seen, -1), x))))
+
+    def totals(groups: Column) -> Column:
+        wholes = F.transform(groups, lambda g: F.aggregate(g, F.lit(start), lambda a, b: join(a, b)))
+        before = F.slice(fold(wholes, F.lit(start)), 1, F.size(groups))
+        return F.flatten(F.zip_with(groups, before, lambda g, first: F.slice(fold(g, first), 2, F.size(g))))
+
+    found = _named(values, lambda v: _named(_grouped(v), totals))
+    return F.coalesce(found, F.array().cast("array<int>"))
+
+
+def _earlier(totals: Column, start: int = 0) -> Column:
+    """Running values up to, but without, each element."""
+    return F.slice(F.concat(F.array(F.lit(start)), totals), 1, F.size(totals))
 
 
 def peak_entropy(candidate: Column, window: int = WINDOW) -> Column:
@@ -117,49 +130,69 @@ def with_secrets(docs: DataFrame, *, text: str = "text", allowed: Sequence[str]
     in characters, the end exclusive.
 
     Matches of one format never overlap; those of different formats may. Spans found by
-    entropy never overlap another format's. NULL and empty texts have no secrets, and
-    an input column named ``secrets`` is replaced."""
+    entropy never overlap another format's. NULL and empty texts have no secrets, texts may
+    be of any length and hold any number of them, and an input column named ``secrets`` is
+    replaced."""
     whole = F.coalesce(field("row", text), F.lit(""))
     found = boxed(docs).select(
         "row",
         *[F.regexp_extract_all(whole, F.lit(p), F.lit(0)).alias(k) for k, p in zip(KINDS, _PATTERNS, strict=True)],
     )
 
+    def sizes(order: int) -> Column:
+        # the text is split only if it holds a match; each match ends after a gap and its own length
+        gaps = F.slice(F.split(whole, _PATTERNS[order]), 1, F.size(KINDS[order]))
+        return F.when(F.size(KINDS[order]) > 0, F.zip_with(gaps, KINDS[order], lambda g, t: F.length(g) + F.length(t)))
+
+    sized = found.select("row", *KINDS, *[sizes(i).alias(f"{k}_sizes") for i, k in enumerate(KINDS)])
+
     def spans(order: int) -> Column:
-        # the text is split only if it holds a match
-        kind = F.col(KINDS[order])
-        return F.when(F.size(kind) > 0, _located(kind, F.split(whole, _PATTERNS[order]), order)).otherwise(
-            F.array().cast(_SPANS)
+        kind, own = KINDS[order], F.col(f"{KINDS[order]}_sizes")
+        placed = F.zip_with(
+            kind,
+            running(own, lambda a, b: a + b),
+            lambda t, end: F.struct((end - F.length(t)).alias("start"), F.lit(order).alias("order"), end.alias("end"), t.alias("text")),
         )
+        return F.when(F.size(own) > 0, placed).otherwise(F.array().cast(_SPANS))
 
-    placed = found.select("row", *[spans(i).alias(k) for i, k in enumerate(KINDS)])
+    placed = sized.select("row", *[spans(i).alias(k) for i, k in enumerate(KINDS)])
     long_enough = F.filter("assign", lambda s: F.length(F.regexp_extract(s["text"], ASSIGNMENT, 1)) >= 6)
-    known = placed.select("row", "entropy", F.concat(long_enough, F.col("access"), F.col("hex")).alias("known"))
+    known = placed.select("row", F.size("entropy").alias("more"), F.array_sort(F.concat(long_enough, "access", "hex", "entropy")).alias("all"))
+    # a candidate is free if no known span before it reaches it and the next one starts behind it
+    ends = F.transform("all", lambda s: F.when(s["order"] < 3, s["end"]).otherwise(0))
+    starts = F.transform(F.reverse("all"), lambda s: F.when(s["order"] < 3, s["start"]).otherwise(_FAR))
+    bounds = known.select("row", "more", "all", ends.alias("ends"), starts.alias("starts"))
+    reach = _earlier(running(F.col("ends"), F.greatest))
+    following = F.reverse(_earlier(running(F.col("starts"), F.least, _FAR), _FAR))
+    bounds = bounds.select("row", "more", "all", F.arrays_zip(F.col("all").alias("span"), reach.alias("reach"), following.alias("next")).alias("near"))
     free = F.filter(
-        "entropy",
-        lambda c: ~F.exists("known", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-        & looks_random(c["text"], allowed),
+        "near",
+        lambda n: (n["span"]["order"] < 3)
+        | ((n["reach"] <= n["span"]["start"]) & (n["next"] >= n["span"]["end"]) & looks_random(n["span"]["text"], allowed)),
     )
-    return unboxed(known, docs.columns, {"secrets": F.array_sort(F.concat("known", free))})
+    secrets = F.when(F.col("more") > 0, F.transform(free, lambda n: n["span"])).otherwise(F.col("all"))
+    return unboxed(bounds, docs.columns, {"secrets": secrets})
 
 
 _PATTERNS = (ASSIGNMENT, ACCESS_KEY, HEX_RUN, CANDIDATE)
 
 
 def masked(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
-    """The text with every secret replaced by ``mask``; overlapping ones by a single one."""
-    start = F.struct(F.lit(0).alias("pos"), F.array().cast("array<string>").alias("parts"))
-
-    def step(at: Column, span: Column) -> Column:
-        gap = F.substring(text, at["pos"] + 1, span["start"] - at["pos"])
-        apart = (span["start"] >= at["pos"]) & ((span["start"] > at["pos"]) | (F.size(at["parts"]) == 0))
-        return F.struct(
-            F.greatest(at["pos"], span["end"]).alias("pos"),
-            F.when(apart, F.concat(at["parts"], F.array(gap, F.lit(mask)))).otherwise(at["parts"]).alias("parts"),
-        )
-
-    done = F.aggregate(secrets, start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["pos"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, done).otherwise(text)
+    """The text with every secret replaced by ``mask``; those that overlap or touch by a
+    single one. ``secrets`` is a column of ``with_secrets``."""
+    ends = running(F.transform(secrets, lambda s: s["end"]), F.greatest)
+    near = F.zip_with(secrets, _earlier(ends), lambda s, reach: F.struct(reach.alias("from"), s["start"].alias("to")))
+    gaps = F.filter(near, lambda g, i: (i == 0) | (g["to"] > g["from"]))  # what is left before each mask
+
+    def cut(group: Column) -> Column:
+        # places are counted from the start of a text, so a group is cut out of its own part of it
+        first, last = F.element_at(group, 1)["from"], F.element_at(group, -1)["to"]
+        own = lambda p: F.transform(group, lambda g: F.concat(F.substring(p, g["from"] - first + 1, g["to"] - g["from"]), F.lit(mask)))
+        return F.array_join(_named(F.substring(text, first + 1, last - first), own), "")
+
+    rest = F.substring(text, F.array_max(F.transform(secrets, lambda s: s["end"])) + 1, F.length(text))
+    parts = _named(gaps, lambda g: F.transform(_grouped(g), cut))
+    return F.when(F.size(secrets) > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:

@@ -37,15 +37,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def rank_encoder(path: str) -> Callable[[str], bytes]:
-    """Encode short texts by a rank file, with no special tokens, into little-endian 32-bit
-    ids."""
-    encoding = tiktoken.Encoding(
+def rank_encoding(path: str) -> tiktoken.Encoding:
+    """The encoding of a rank file, with no special tokens."""
+    return tiktoken.Encoding(
         os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={}
     )
+
+
+def rank_encoder(path: str) -> Callable[[str], bytes]:
+    """Encode short texts by a rank file into little-endian 32-bit ids."""
+    encoding = rank_encoding(path)
     return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
+def words_of(text: str) -> list[str]:
+    """The parts of a text that can be encoded separately; all but the first have lost the
+    space they begin with."""
+    # with no two white-space characters in a row, every space is followed by a word
+    return _SPACE.split(text) if _WHITE_PAIR.search(text) else text.split(" ")
+
+
 class WordIds(dict):
     """Ids of the parts of texts, as little-endian 32-bit integers. The table is emptied
     when it is full; that only costs time."""
@@ -61,6 +72,5 @@ class WordIds(dict):
 
     def of(self, text: str) -> bytes:
         """The ids of a whole text."""
-        # with no two white-space characters in a row, every space is followed by a word
-        first, *parts = _SPACE.split(text) if _WHITE_PAIR.search(text) else text.split(" ")
+        first, *parts = words_of(text)
         return b"".join([self.encode(first), *map(self.__getitem__, parts)])
