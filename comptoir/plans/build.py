@@ -10,6 +10,7 @@ table while the rate history grows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from comptoir.plans.star import (
     fact_sales,
     write_fact,
 )
-from comptoir.sources.catalog import Layers, create_layers, read_table, sink_append, sink_overwrite
+from comptoir.sources.catalog import Layers, create_layers, read_table, sink_append, sink_overwrite, sink_partitioned
 
 # Tables of a sales build, in the order they are written.
 SALES_TABLES = (
@@ -55,31 +56,47 @@ def row_counts(spark: SparkSession, tables: list[str]) -> DataFrame:
     return counts
 
 
-def run_sales_build(spark: SparkSession, data_dir: str, *, layers: Layers = Layers(), at=None, stop_on_failure: bool = True):
+def run_sales_build(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    layers: Layers = Layers(),
+    at=None,
+    stop_on_failure: bool = True,
+    run: SalesRun | None = None,
+    report: Callable[[str, str, int], None] = lambda table, mode, n_rows: None,
+):
     """Run the build; return ``(row_counts, failed_rules, top_clients)``.
 
-    With ``stop_on_failure`` the gate raises ``QualityGateError`` naming every failed
-    rule after the tables are written (nothing written is undone) and before the report."""
-    run = SalesRun(spark, data_dir, at, layers)
+    ``run`` holds the inputs when they are not all rows of ``data_dir``. Each write calls
+    ``report`` with its table, ``overwrite`` or ``append``, and the rows written. With
+    ``stop_on_failure`` the gate raises ``QualityGateError`` naming every failed rule after the
+    tables are written (nothing written is undone) and before the report."""
+    run = run or SalesRun(spark, data_dir, at, layers)
     t = layers.table
     create_layers(spark, layers)
 
-    sink_overwrite(run.bronze, t("bronze", "ventes_raw"), layers.fmt)
+    def replace(df: DataFrame, layer: str, name: str) -> None:
+        report(t(layer, name), "overwrite", sink_overwrite(df, t(layer, name), layers.fmt))
+
+    replace(run.bronze, "bronze", "ventes_raw")
 
     batch = bronze_rates(run.payloads, run.at, keep_fetched_at=True)
-    sink_append(batch.select(*HISTORY_COLUMNS), t("bronze", "taux_change_raw"), layers.fmt)
-    sink_overwrite(current_rates(batch), t("silver", "taux_change"), layers.fmt)
+    history = t("bronze", "taux_change_raw")
+    report(history, "append", sink_append(batch.select(*HISTORY_COLUMNS), history, layers.fmt))
+    replace(current_rates(batch), "silver", "taux_change")
 
     bronze = read_table(spark, t("bronze", "ventes_raw"), list(BRONZE_SALES_COLUMNS))
-    sink_overwrite(silver_sales(bronze, run.at), t("silver", "ventes_clean"), layers.fmt)
+    replace(silver_sales(bronze, run.at), "silver", "ventes_clean")
     silver = read_table(spark, t("silver", "ventes_clean"), list(SILVER_COLUMNS))
 
-    sink_overwrite(dim_client(silver), t("gold", "dim_client"), layers.fmt)
-    sink_overwrite(dim_product(silver), t("gold", "dim_produit"), layers.fmt)
-    sink_overwrite(dim_date(silver), t("gold", "dim_date"), layers.fmt)
+    replace(dim_client(silver), "gold", "dim_client")
+    replace(dim_product(silver), "gold", "dim_produit")
+    replace(dim_date(silver), "gold", "dim_date")
     clients = read_table(spark, t("gold", "dim_client"), list(DIM_CLIENT_COLUMNS))
     products = read_table(spark, t("gold", "dim_produit"), list(DIM_PRODUCT_COLUMNS))
-    write_fact(fact_sales(silver, clients, products), layers)
+    n_facts = sink_partitioned(fact_sales(silver, clients, products), t("gold", "fact_ventes"), "sk_date", layers.fmt)
+    report(t("gold", "fact_ventes"), "overwrite", n_facts)
     fact = read_table(spark, t("gold", "fact_ventes"), list(FACT_COLUMNS))
 
     failed = failed_rules(silver_checks(silver, t("silver", "ventes_clean")), gold_checks(fact, t("gold", "fact_ventes")))

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,13 +64,17 @@ def _store(df: DataFrame, path: str, fmt: str, partition_by: str | None = None)
     return counted.get["n_rows"]
 
 
+def _layout(df: DataFrame, partition_by: str | None = None) -> list:
+    """Names and types of the columns, the partition column last as in the catalog."""
+    return [(f.name, f.dataType) for f in sorted(df.schema, key=lambda f: f.name == partition_by)]
+
+
 def _point(spark: SparkSession, table: str, path: str, df: DataFrame, fmt: str, partition_by: str | None = None) -> None:
     """Let the catalog's ``table`` name the rows in ``path``; files of earlier versions
     stay, so readers of those are not disturbed."""
     exists = spark.catalog.tableExists(table)
-    layout = [(f.name, f.dataType) for f in df.schema if f.name != partition_by]
-    layout += [(f.name, f.dataType) for f in df.schema if f.name == partition_by]
-    if exists and [(f.name, f.dataType) for f in spark.table(table).schema] == layout:
+    layout = _layout(df, partition_by)
+    if exists and not partition_by and _layout(spark.table(table)) == layout:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     else:
         columns = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in layout)
@@ -114,19 +121,72 @@ def sink_append(df: DataFrame, table: str, fmt: str = "parquet") -> int:
 
 def sink_partitioned(df: DataFrame, table: str, partition_by: str, fmt: str = "parquet") -> int:
     """Replace a table laid out in one directory per value of ``partition_by``, in the
-    way of ``sink_overwrite``.
+    way of ``sink_overwrite``. The table never goes missing: its partitions move to the new
+    rows one by one."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table) and _layout(spark.table(table), partition_by) == _layout(df, partition_by):
+        return sink_partitions(df, table, partition_by, _partition_values(spark, table), fmt)
+    path = _new_version(spark, table)
+    n_rows = _store_partitioned(df, path, fmt, partition_by)
+    _point(spark, table, path, df, fmt, partition_by)
+    return _report(table, n_rows)
 
-    Rows are rebalanced on the partition column first, so each value is written by
-    few tasks, while adaptive execution still splits a value that holds a large
-    share of the rows instead of sending it all to one task."""
+
+def sink_partitions(
+    df: DataFrame, table: str, partition_by: str, replaced: Iterable[str | None], fmt: str = "parquet"
+) -> int:
+    """Replace single partitions of an existing table and leave the others as they are.
+
+    ``df`` holds the new rows of the ``replaced`` values (and of any others it has); a value
+    without rows loses its partition. The rows are written to a new folder first, and each
+    partition is then pointed at its part of it, so a stop in between loses no rows and ``df``
+    may read the table itself."""
     spark, path = df.sparkSession, _new_version(df.sparkSession, table)
-    n_rows = _store(df.hint("rebalance", partition_by), path, fmt, partition_by)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {table}")  # the partitions it lists lie in the old folder
-    _point(spark, table, path, df, fmt, partition_by)
+    n_rows = _store_partitioned(df, path, fmt, partition_by)
+    written = {}
+    if n_rows:
+        files = spark.read.schema(df.schema).format(fmt).load(path).select(partition_by, "_metadata.file_path").distinct()
+        folder = F.regexp_replace("file_path", "/[^/]*$", "")
+        folders = files.select(partition_by, folder.alias("folder")).distinct().collect()
+        written = {_as_text(value): unquote(uri) for value, uri in folders}
+    known, moved, added = _partition_values(spark, table), [], []
+    for value, folder in written.items():
+        if value in known:
+            moved.append(f"ALTER TABLE {table} PARTITION ({_spec(partition_by, value)}) SET LOCATION '{folder}'")
+        else:
+            added.append(f"PARTITION ({_spec(partition_by, value)}) LOCATION '{folder}'")
+    with ThreadPoolExecutor(8) as calls:  # the catalog takes one partition a call
+        list(calls.map(spark.sql, moved))
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    gone = [f"PARTITION ({_spec(partition_by, v)})" for v in known & set(replaced) - set(written)]
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")
+    spark.catalog.refreshTable(table)
     return _report(table, n_rows)
 
 
+def _store_partitioned(df: DataFrame, path: str, fmt: str, partition_by: str) -> int:
+    """Rows are rebalanced on the partition column first, so each value is written by few
+    tasks, while adaptive execution still splits a value that holds a large share of the
+    rows instead of sending it all to one task."""
+    return _store(df.hint("rebalance", partition_by), path, fmt, partition_by)
+
+
+def _as_text(value: object) -> str | None:
+    return None if value is None else str(value)
+
+
+def _spec(partition_by: str, value: str | None) -> str:
+    return f"`{partition_by}` = " + ("NULL" if value is None else "'" + value.replace("'", "\\'") + "'")
+
+
+def _partition_values(spark: SparkSession, table: str) -> set[str | None]:
+    """The values that have a partition, as text."""
+    names = (row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect())
+    return {None if name in ("null", "__HIVE_DEFAULT_PARTITION__") else unquote(name) for name in names}
+
+
 def read_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     """Read a catalog table, optionally restoring a column order."""
     df = spark.table(table)
