@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comptoir.session import as_utc, batch_label
 from comptoir.sources.catalog import Layers, create_layers, read_table, sink_overwrite
-from comptoir.sources.landing import SALES_COLUMNS
+from comptoir.sources.landing import SALES_COLUMNS, scan_landed_layouts
 
 BRONZE_SALES_COLUMNS = (*SALES_COLUMNS, "_ingestion_ts", "_source_file", "_batch_id")
 
@@ -42,3 +42,11 @@ def bronze_sales_load(spark: SparkSession, data_dir: str, *, at=None, layers: La
     table = layers.table("bronze", "ventes_raw")
     sink_overwrite(run.bronze, table, layers.fmt)
     return read_table(spark, table, list(BRONZE_SALES_COLUMNS))
+
+
+def load_changing_layouts(spark: SparkSession, folder: str, table: str, *, name_column: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Load the sales files of a folder whose columns are reordered, missing or new into
+    ``table``, replacing it. The table has every column that any file names, as text."""
+    lines = scan_landed_layouts(spark, folder, name_column=name_column, line_breaks=True)
+    sink_overwrite(lines.withColumnRenamed("source_file", "_source_file"), table, fmt)
+    return read_table(spark, table)

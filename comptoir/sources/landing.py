@@ -8,6 +8,9 @@ the same frame: the eight business columns plus ``source_file``.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +38,13 @@ CSV_NULL_MARKER = "\u0001"
 # Only finished CSV uploads are sales files; '.part' and '.crc' objects are not.
 SALES_FILE_SUFFIX = ".csv"
 
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": CSV_NULL_MARKER,
+    "escape": '"',
+    "pathGlobFilter": "*" + SALES_FILE_SUFFIX,
+}
+
 # File streams pass over files that are much older than the newest one they have seen.
 # Uploads may come late, so every age is taken.
 MAX_FILE_AGE = "36500d"
@@ -50,15 +60,14 @@ def landed_lines(reader: DataFrameReader | DataStreamReader, folder: str, name_c
     """All-text lines of the ``*.csv`` files of a landing folder, with ``source_file``.
 
     Quotes are honoured, and an unquoted empty field becomes NULL while a quoted one stays
-    an empty text. ``source_file`` is the file's own name or, for a folder that Spark wrote
-    with ``partitionBy(name_column)``, the value of that column."""
+    an empty text. A file whose header names other columns, or the same ones in another order,
+    raises an error; ``scan_landed_csv`` reads such files. ``source_file`` is the file's own
+    name or, for a folder that Spark wrote with ``partitionBy(name_column)``, the value of that
+    column."""
     schema = T.StructType(LANDED_SCHEMA.fields + ([T.StructField(name_column, T.StringType())] if name_column else []))
     lines = (
         reader.schema(schema)
-        .option("header", True)
-        .option("nullValue", CSV_NULL_MARKER)
-        .option("escape", '"')
-        .option("pathGlobFilter", "*" + SALES_FILE_SUFFIX)
+        .options(**CSV_OPTIONS, enforceSchema=False)
         .csv(folder)
     )
     if name_column:
@@ -66,12 +75,49 @@ def landed_lines(reader: DataFrameReader | DataStreamReader, folder: str, name_c
     return lines.select(*SALES_COLUMNS, F.col(name_column or "_metadata.file_name").alias("source_file"))
 
 
+def file_layouts(spark: SparkSession, folder: str, *, recursive: bool = False) -> dict[tuple[str, ...], list[str]]:
+    """The column names that the sales files of a folder have in their first lines, each with
+    the files that have them. Empty files are left out."""
+    lines = spark.read.options(recursiveFileLookup=recursive, pathGlobFilter=CSV_OPTIONS["pathGlobFilter"]).text(folder)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = lines.select(F.col("_metadata.file_path").alias("file"), place, "value")
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    by_header = first.groupBy("header").agg(F.collect_list("file").alias("files"))  # names of files, which the driver lists anyway
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for header, files in by_header.collect():
+        names = next(csv.reader([header.removeprefix("\ufeff").rstrip("\r")]), [])
+        if names:
+            layouts.setdefault(tuple(name.strip() for name in names), []).extend(map(unquote, files))
+    return layouts
+
+
+def scan_landed_layouts(
+    spark: SparkSession, folder: str, *, recursive: bool = False, name_column: str | None = None, line_breaks: bool = False
+) -> DataFrame:
+    """All sales files of ``folder``, each value under the name that its file's header gives,
+    whatever the order of the columns. Every column that any header names is there, and NULL
+    for files without it; ``source_file`` is that of ``landed_lines``.
+
+    With ``line_breaks``, quoted fields may hold line breaks; a file is then read by one task.
+    Files of one layout are read together, and there are few layouts."""
+    base = {} if recursive else {"basePath": folder}
+    whole = spark.createDataFrame([], T.StructType([*LANDED_SCHEMA.fields, T.StructField("source_file", T.StringType())]))
+    for names, files in file_layouts(spark, folder, recursive=recursive).items():
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in (*names, *([name_column] if name_column else []))])
+        lines = spark.read.schema(schema).options(**CSV_OPTIONS, **base, enforceSchema=False, multiLine=line_breaks).csv(files)
+        source = F.col(name_column or "_metadata.file_name").alias("source_file")
+        whole = whole.unionByName(lines.select(*[F.col(f"`{n}`") for n in names], source), allowMissingColumns=True)
+    columns = [c for c in whole.columns if c != "source_file"]
+    return whole.select(*[F.col(f"`{c}`") for c in columns], "source_file")
+
+
 def scan_landed_csv(
     spark: SparkSession, folder: str, *, recursive: bool = False, name_column: str | None = None
 ) -> DataFrame:
-    """Read every sales file that has landed in ``folder`` (see ``landed_lines``). The
-    scan is split across tasks like any file source."""
-    return landed_lines(spark.read.option("recursiveFileLookup", recursive), folder, name_column)
+    """The business columns of every sales file in ``folder``, read by the names in the files'
+    headers (see ``scan_landed_layouts``)."""
+    lines = scan_landed_layouts(spark, folder, recursive=recursive, name_column=name_column)
+    return lines.select(*SALES_COLUMNS, "source_file")
 
 
 def read_sales_feed(spark: SparkSession, path: str) -> DataFrame:
