@@ -5,8 +5,8 @@ pattern and check digits. Phone numbers in national notation and identity number
 single format; a conditional random field over word shapes finds them from how the words
 around them look. It is trained on a small table of labelled sentences when a job starts.
 
-The tagger reads every word within three words of a digit. Nothing it looks for is free of
-digits, so the rest of a text needs no decoding.
+The tagger reads every text that holds a digit from its first word to its last. Nothing it
+looks for is free of digits.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_NEAR = 3
 _EDGE = ".,;:!?()[]\"'"
 
 # Sentences with labelled numbers, all made up: # is any digit, @ any capital letter. What
@@ -140,27 +139,14 @@ def _small(part: str) -> bool:
     return len(part) < 3 or (len(part) == 3 and part <= "255")
 
 
-def _stretches(text: str) -> list[list[re.Match]]:
-    """Runs of words that lie within a few words of a digit."""
-    words = list(_WORD.finditer(text))
-    near = np.zeros(len(words) + 1, np.int64)
-    for i, word in enumerate(words):
-        if _DIGIT.search(word[0]):
-            near[max(i - _NEAR, 0)] += 1
-            near[min(i + _NEAR + 1, len(words))] -= 1
-    inside = np.append(np.cumsum(near[:-1]) > 0, False)
-    edges = np.flatnonzero(np.diff(np.append(False, inside)))
-    return [words[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)]
-
-
 def personal_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int]]]:
     """All spans of each text, sorted by kind and start. Spans that the tagger adds never
     overlap one of a fixed format."""
     found = [fixed_formats(text) for text in texts]
-    stretches = [(i, words) for i, text in enumerate(texts) if _DIGIT.search(text) for words in _stretches(text)]
-    tagged = tagger.decode([[w[0] for w in words] for _, words in stretches])
+    numbered = [(i, list(_WORD.finditer(text))) for i, text in enumerate(texts) if _DIGIT.search(text)]
+    tagged = tagger.decode([[w[0] for w in words] for _, words in numbered])
     base = [sorted(span[1:] for span in own) for own in found]
-    for (i, words), tags in zip(stretches, tagged, strict=True):
+    for (i, words), tags in zip(numbered, tagged, strict=True):
         names = [tagger.tags[t] for t in tags]
         at = 0
         while at < len(names):

@@ -8,7 +8,9 @@ from documents labelled good or bad:
 * A cutoff is certified if the number of good documents above it is so low that a true
   false-rejection rate beyond the allowed risk would give such a number only with small
   probability, by the exact binomial distribution.
-* That probability is divided among all strata and rules. Within a rule, cutoffs are
+* That probability is divided among all strata and rules, and the risk among the rules. The
+  rule that tells most gets most of it, so that some 200 good documents are enough to certify
+  a cutoff of that rule. Within a rule, cutoffs are
   tested from the loosest to the tightest up to the first failure, which needs no
   further correction.
 * Of the certified cutoffs, the one that best separates bad from good documents is used. A
@@ -38,6 +40,8 @@ RULES = {
     "repeated_lines": "n_dup_lines / n_lines",
     "repeated_words": "n_repeat_words / n_words",
 }
+# How the allowed risk is divided among the rules, in their order.
+RISK_SHARES = (0.6, 0.1, 0.1, 0.1, 0.1)
 RISK = 0.05  # most good documents of a stratum that the rules together may reject
 ERROR = 0.05  # probability that any stratum exceeds it
 STEPS = 1000  # cutoffs are multiples of 1 / STEPS
@@ -156,7 +160,7 @@ def certified_cutoffs(shares: DataFrame, labels: DataFrame, *, risk: float = RIS
                 by_step = np.bincount(own["step"], own[side], STEPS + 1)
                 above[side] = by_step.sum() - np.cumsum(by_step)
             n_good, n_bad = own["good"].sum(), own["bad"].sum()
-            sure = above["good"] <= most_rejections(int(n_good), risk / len(RULES), error / tests)
+            sure = above["good"] <= most_rejections(int(n_good), risk * RISK_SHARES[int(rule)], error / tests)
             gain = np.where(sure, above["bad"] / max(n_bad, 1) - above["good"] / max(n_good, 1), -1.0)
             best = STEPS - int(np.argmax(gain[::-1]))  # the loosest of equally good ones
             cutoffs[rule] = best if gain[best] > 0 else STEPS

@@ -15,23 +15,23 @@ import numpy as np
 
 _RUNS = re.compile(r"[0-9]+|[a-z]+|[A-Z]+|[^\x00-\x7f]+|.", re.DOTALL)
 _EDGE = ".,;:!?()[]\"'"
-_CELLS = 1 << 20  # words decoded together
+_CELLS = 1 << 17  # words decoded together
 
 
 def shape(word: str) -> str:
     """Digits become ``9`` and their number, letters ``x`` or ``X``; other signs stay."""
     parts = []
-    for run in _RUNS.findall(word[:64]):
+    for run in _RUNS.findall(word):
         first = run[0]
         parts.append(f"9{min(len(run), 12)}" if first in "0123456789" else "x" if "a" <= first <= "z" else "X" if "A" <= first <= "Z" else "x" if first > "\x7f" else first)
-    return "".join(parts[:16])
+    return "".join(parts)
 
 
 def word_features(word: str) -> list[str]:
     """The word's shape, its shape without lengths, and how many digits it has."""
     core = word.strip(_EDGE)
     full = shape(core)
-    digits = sum("0" <= c <= "9" for c in core[:64])
+    digits = sum("0" <= c <= "9" for c in core)
     features = [f"s:{full}", f"c:{re.sub('9[0-9]+', '9', full)}", f"n:{min(digits, 20)}"]
     return features if digits else [*features, f"w:{core.lower()}"]
 
