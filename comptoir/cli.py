@@ -33,6 +33,12 @@ from comptoir.plans import (
     segments,
     silver,
     star,
+    client_history,
+    journal,
+    live_star,
+    loyalty,
+    price_drift,
+    recommendations,
     summary,
 )
 from comptoir.streaming import rates_history
@@ -41,6 +47,7 @@ from comptoir.streaming import rates_history
 JOB_MODULES = (
     bronze, silver, rates, audit, star, build, quality, reports, periods, clients, products,
     conversion, incremental, approx, forecast, segments, changes, summary,
+    live_star, client_history, journal, recommendations, loyalty, price_drift,
     rates_history,
 )
 
