@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from comptoir.plans.context import SalesRun
 from comptoir.plans.incremental import DEFAULT_CUTOFF
-from comptoir.plans.live_star import fresh_layers
 from comptoir.plans.orders import OrderBook, OrderChanges, silver_order
 from comptoir.session import materialize
-from comptoir.sources.catalog import Layers, read_table, sink_overwrite
+from comptoir.sources.catalog import Layers, fresh_layers, read_table, sink_overwrite
 
 VERSION_COLUMNS = ("client", "pays", "valid_from", "valid_to", "is_current")
 

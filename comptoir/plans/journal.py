@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from comptoir.plans.build import run_sales_build
 from comptoir.plans.context import SalesRun
 from comptoir.plans.incremental import DEFAULT_CUTOFF
-from comptoir.plans.live_star import fresh_layers
-from comptoir.sources.catalog import Layers, create_layers, read_table, sink_append
+from comptoir.sources.catalog import Layers, create_layers, fresh_layers, read_table, sink_append
 
 JOURNAL_COLUMNS = ("run", "table_name", "mode", "n_written", "n_total")
 _SCHEMA = "run int, table_name string, mode string, n_written bigint, n_total bigint"

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.text import parse_amount
 from comptoir.plans.context import SalesRun
-from comptoir.plans.live_star import fresh_layers
-from comptoir.sources.catalog import Layers, create_layers, sink_append
+from comptoir.sources.catalog import Layers, create_layers, fresh_layers, sink_append
 
 SKETCH_SIZE = 2000  # ranks are off by less than 0.002
 POINTS = 250  # quantiles that stand for a distribution: shares are off by at most half of one

@@ -1,5 +1,6 @@
 """The whole build: reruns, the gate, and merges in landing order."""
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from comptoir.operators.quality import QualityGateError
 from comptoir.plans.context import SalesRun
-from comptoir.plans.incremental import SalesMerge
+from comptoir.plans.orders import OrderBook
 from comptoir.plans.build import run_sales_build
-from comptoir.sources.catalog import Layers, create_layers
+from comptoir.sources.catalog import Layers, create_layers, fresh_layers
 from tests.conftest import data_dir
 
 
@@ -43,22 +44,41 @@ def test_gate_stops_after_writing_and_lists_failures(spark):
 
 
 def test_merge_in_one_batch_or_file_by_file(spark):
-    layers = Layers(prefix=f"m{uuid.uuid4().hex[:6]}_")
-    create_layers(spark, layers)
-    run = SalesRun(spark, data_dir("sf0.001"), layers=layers)
-    whole = SalesMerge(spark, layers.table("silver", "whole"))
-    whole.run(run.lines, run.listing)
-    stepwise = SalesMerge(spark, layers.table("silver", "steps"))
+    run = SalesRun(spark, data_dir("sf0.001"))
+    whole = OrderBook(spark, fresh_layers("whole"))
+    whole.load(run.feed, run.listing)
+    stepwise = OrderBook(spark, fresh_layers("steps"), parts=4)
     times = sorted(r.modified_at for r in run.listing.filter(F.col("file_name").endswith(".csv")).collect())
     for t in times[1:]:
-        stepwise.run(run.lines, run.listing, until=t)
-    stepwise.run(run.lines, run.listing)
-    assert stepwise.run(run.lines, run.listing) == 0  # every file remembered
-    a = sorted(tuple(r) for r in whole.result().collect())
-    b = sorted(tuple(r) for r in stepwise.result().collect())
+        stepwise.load(run.feed, run.listing, until=t)
+    stepwise.load(run.feed, run.listing)
+    assert stepwise.load(run.feed, run.listing) == {}  # every file remembered
+    a = sorted(tuple(r) for r in whole.current().collect())
+    b = sorted(tuple(r) for r in stepwise.current().collect())
     assert a == b and len(a) > 0
 
 
+def test_merge_leaves_parts_without_new_orders_alone(spark):
+    run = SalesRun(spark, data_dir("sf0.001"))
+    book = OrderBook(spark, fresh_layers("parts"))
+    book.load(run.feed, run.listing)
+
+    def files():
+        rows = spark.table(book.orders).select("part", F.col("_metadata.file_path").alias("file")).distinct().collect()
+        return {(r.part, r.file) for r in rows}
+
+    before = files()
+    # one made-up order in a further file
+    line = spark.createDataFrame(
+        [("N1", "2024-01-02", "Alba", "Cable", "france", "1", "10.00", "10.00", "later.csv")], run.feed.schema
+    )
+    when = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    listing = spark.createDataFrame([("in/later.csv", when, 1, "later.csv")], run.listing.schema)
+    book.load(line, listing)
+    changed = {part for part, _ in files() ^ before}
+    assert len(changed) == 1 and len({part for part, _ in before}) > 32
+
+
 def test_reports_over_written_tables_match_derived(spark):
     from comptoir.plans.context import CatalogRun
     from comptoir.plans.reports import sales_over_time, top_clients

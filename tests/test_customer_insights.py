@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comptoir.plans import loyalty, price_drift, recommendations
-from comptoir.plans.live_star import fresh_layers
+from comptoir.sources.catalog import fresh_layers
 from tests.conftest import data_dir
 
 DAY = dt.date(2024, 1, 1)

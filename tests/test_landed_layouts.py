@@ -3,8 +3,7 @@
 import pytest
 
 from comptoir.plans.bronze import load_changing_layouts
-from comptoir.plans.live_star import fresh_layers
-from comptoir.sources.catalog import create_layers
+from comptoir.sources.catalog import create_layers, fresh_layers
 from comptoir.sources.landing import SALES_COLUMNS, scan_landed_csv
 from comptoir.streaming.sales_files import landed_files_stream
 

@@ -8,9 +8,9 @@ import pytest
 
 from comptoir.plans.client_history import ClientHistory, client_versions
 from comptoir.plans.journal import LoadJournal
-from comptoir.plans.live_star import LiveStar, fresh_layers
+from comptoir.plans.live_star import LiveStar
 from comptoir.plans.orders import OrderBook, silver_order
-from comptoir.sources.catalog import sink_partitioned, sink_partitions
+from comptoir.sources.catalog import fresh_layers, sink_partitioned, sink_partitions
 from comptoir.sources.landing import SALES_COLUMNS
 
 DAYS = [dt.datetime(2024, 3, d, tzinfo=dt.timezone.utc) for d in range(1, 7)]
