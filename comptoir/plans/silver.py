@@ -10,6 +10,7 @@ price, total, source file), ascending with NULLs last, is kept.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,10 +106,12 @@ def valid_rows(typed: DataFrame) -> DataFrame:
     )
 
 
-def silver_sales(bronze: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
-    """Silver rows from bronze rows (``SILVER_COLUMNS``)."""
+def silver_sales(
+    bronze: DataFrame, at: _dt.datetime | None = None, read: Callable[[DataFrame], DataFrame] = type_and_clean
+) -> DataFrame:
+    """Silver rows from bronze rows (``SILVER_COLUMNS``); ``read`` types the raw values."""
     at = as_utc(at)
-    typed = type_and_clean(bronze)
+    typed = read(bronze)
     kept = first_per_key(valid_rows(typed), ["id_commande"], ordering(DEDUP_ORDER))
     return kept.withColumn("_silver_ts", F.lit(at).cast("timestamp")).select(*SILVER_COLUMNS)
 
@@ -145,9 +148,9 @@ def expand_copies(folded: DataFrame, count_col: str = "_copies") -> DataFrame:
     )
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
+def quarantine_lines(lines: DataFrame, read: Callable[[DataFrame], DataFrame] = type_and_clean) -> DataFrame:
     """Every landed line that does not become the silver row of its id, with the
-    first reason it was refused.
+    first reason it was refused; ``read`` types the raw values.
 
     Exact repeats are first folded into one row with a copy count (combined inside
     each task) and written once, since they are read three times; the kept version of every id is found with a grouped limit, and only
@@ -156,7 +159,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     raw = [*SALES_COLUMNS, "source_file"]
     folded = lines.groupBy(*raw).agg(F.count(F.lit(1)).alias("_copies"))
     typed = folded.select(*raw, "_copies", *[F.col(c).alias(f"_raw_{c}") for c in SALES_COLUMNS])
-    typed = type_and_clean(typed.withColumn("_source_file", F.col("source_file")))
+    typed = read(typed.withColumn("_source_file", F.col("source_file")))
     typed = materialize(typed.withColumn("reason", reject_reason()))
 
     invalid = typed.filter(F.col("reason").isNotNull())
