@@ -34,11 +34,13 @@ from comptoir.plans import (
     silver,
     star,
     client_history,
+    client_outlook,
     journal,
     live_star,
     loyalty,
     price_drift,
     recommendations,
+    repair,
     summary,
 )
 from comptoir.streaming import rates_history
@@ -47,7 +49,7 @@ from comptoir.streaming import rates_history
 JOB_MODULES = (
     bronze, silver, rates, audit, star, build, quality, reports, periods, clients, products,
     conversion, incremental, approx, forecast, segments, changes, summary,
-    live_star, client_history, journal, recommendations, loyalty, price_drift,
+    live_star, client_history, journal, recommendations, loyalty, price_drift, repair, client_outlook,
     rates_history,
 )
 
