@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from comptoir.plans.approx import distinct_clients_monthly, revenue_quantiles, top_products_by_lines
@@ -123,6 +124,21 @@ def test_basket_pairs_blocked_matches_brute_force(spark):
         assert got == {k: v for k, v in counts.items() if v >= 2}
 
 
+def test_pairs_of_large_groups_are_counted_without_being_listed(spark):
+    """30 invented groups of 1,500 items have 34 million pairs; a task hands on one count per pair of items."""
+    from comptoir.operators.pairs import _together, count_pairs
+
+    items = spark.range(30).crossJoin(spark.range(1500).select(F.col("id").alias("item"))).withColumnRenamed("id", "g")
+    items = items.filter("item >= g")
+    got = count_pairs(items, ["g"], "item").agg(F.count("*"), F.sum("n"), F.min("n"), F.max("n")).first()
+    sizes = [1500 - g for g in range(30)]
+    assert tuple(got) == (1500 * 1499 // 2, sum(k * (k - 1) // 2 for k in sizes), 1, 30)
+    group = pa.array([[0, 1, 2]] * 5000, pa.list_(pa.int32()))
+    rows = pa.RecordBatch.from_arrays([pa.array([0] * 5000), pa.array([0] * 5000), group, group], ["i", "j", "left", "right"])
+    counted = pa.Table.from_batches(_together(iter([rows, rows]), 4)).to_pylist()
+    assert counted == [{"a": a, "b": b, "n": 10_000} for a, b in ((0, 1), (0, 2), (1, 2))]
+
+
 def _one_edit(a, b):
     """True when a and b differ by exactly one insertion, deletion or replacement."""
     if a == b or abs(len(a) - len(b)) > 1:
