@@ -6,6 +6,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from comptoir.plans import loyalty, price_drift, recommendations
@@ -35,6 +36,23 @@ def test_recommendations_beat_best_sellers(spark):
     assert recommendations.recommend_products(before.limit(0)).count() == 0
 
 
+def test_offers_grow_with_the_purchases_not_with_the_largest_customer(spark, monkeypatch):
+    """One invented customer has bought 900 products, 60 others 41 each."""
+    bought = [("whale", f"p{k}", 1) for k in range(900)] + [(f"c{c}", f"p{(c * 7 + k) % 950}", 1) for c in range(60) for k in range(41)]
+    offered, offer = [], ALSModel.recommendForUserSubset
+
+    def counted(model, users, n):
+        offered.append(users.count() * n)
+        return offer(model, users, n)
+
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", counted)
+    frame = spark.createDataFrame(bought, "client string, produit string, n_orders long")
+    offers = recommendations.recommend_products(frame, 10)
+    assert sum(offered) < 10 * len(bought)
+    assert offers.join(frame, ["client", "produit"], "left_semi").isEmpty()
+    assert {r["count"] for r in offers.groupBy("client").count().collect()} == {10}
+
+
 def test_waiting_times_of_a_worked_example(spark):
     days = {"a": [0, 10, 10, 30], "b": [5, 15], "c": [30], None: [1, 2]}
     orders = [(c, DAY + dt.timedelta(d)) for c, own in days.items() for d in own] + [("a", None)]
