@@ -120,6 +120,12 @@ def test_withdrawn_files_leave_no_trace(spark, inputs):
     assert book.withdraw(gone, star.follow).old.count() == 0
 
 
+def test_files_of_a_load_share_their_partitions(spark, inputs):
+    book, _ = loaded(spark, inputs, [DAYS[2], None])
+    assert spark.sql(f"SHOW PARTITIONS {book.lines}").count() == 2
+    assert rows_of(spark.table(book.lines), *SALES_COLUMNS, "_source_file") == rows_of(inputs[0], *SALES_COLUMNS, "source_file")
+
+
 def test_small_loads_read_their_share_of_the_orders(spark, inputs):
     book, _ = loaded(spark, inputs, [None])
     plan = book._held([2])._jdf.queryExecution().executedPlan().toString()
