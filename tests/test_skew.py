@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from comptoir.plans import silver as silver_plans
 from comptoir.plans.bronze import bronze_sales
 from comptoir.plans.silver import quarantine_lines, silver_sales
 
@@ -30,3 +31,21 @@ def test_hot_line_and_hot_id(spark):
     refused = quarantine_lines(lines).groupBy("id_commande", "reason").count().collect()
     got = {(r.id_commande, r.reason): r["count"] for r in refused}
     assert got == {("HOT-1", "duplicate_id"): 249_999, ("HOT-2", "duplicate_id"): 4_999}
+
+
+def test_only_lines_of_repeated_ids_are_compared(spark, monkeypatch):
+    # invented lines: 20 valid orders, of which A3 comes twice and A4 twice in the same words, and two refused lines
+    rows = [(f"A{n}", "2024-01-01", "B", "C", "fr", "1", "1.00", "1.00", "f1.csv") for n in range(20)]
+    rows += [("A3", "2024-01-02", "B", "C", "fr", "1", "1.00", "1.00", "f2.csv"), rows[4]]
+    rows += [(None, *rows[0][1:]), ("A5", *rows[0][1:5], "x", "1.00", "1.00", "f1.csv")]
+    written = []
+
+    def noted(df, write=silver_plans.materialize):
+        written.append(write(df))
+        return written[-1]
+
+    monkeypatch.setattr(silver_plans, "materialize", noted)
+    refused = sorted((r.id_commande or "", r.source_file, r.reason) for r in quarantine_lines(spark.createDataFrame(rows, COLUMNS)).collect())
+    assert refused == [("", "f1.csv", "missing_id"), ("A3", "f2.csv", "duplicate_id"), ("A4", "f1.csv", "duplicate_id"), ("A5", "f1.csv", "bad_quantity")]
+    compared = [df for df in written if "_copies" in df.columns]
+    assert sorted(r.id_commande for df in compared for r in df.collect()) == ["A3", "A3", "A4"]
