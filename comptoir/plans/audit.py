@@ -84,7 +84,7 @@ def file_audit(feed: DataFrame, listing: DataFrame, silver: DataFrame, refused:
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: lines received, kept, refused by reason, and exact repeats."""
     run = SalesRun(spark, data_dir)
-    return file_audit(run.feed, run.listing, run.silver, quarantine_lines(run.lines))
+    return file_audit(run.feed, run.listing, run.silver_rows, quarantine_lines(run.lines))
 
 
 def duplicate_ids(feed: DataFrame) -> DataFrame:
