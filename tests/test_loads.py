@@ -175,3 +175,12 @@ def test_single_partitions_are_replaced(spark):
     assert rows_of(spark.table(table), "n", "v") == sorted([(0, "a b"), (2, None), (1, "l'eau"), (5, "l'eau"), (9, "l'eau")], key=repr)
     sink_partitioned(rows.filter("n > 8"), table, "v")
     assert rows_of(spark.table(table), "n", "v") == sorted([(9, "l'eau"), (10, None), (11, "x=%/é")], key=repr)
+
+
+def test_replaced_rows_can_be_read_after_the_load(spark, inputs):
+    book, seen = OrderBook(spark, fresh_layers("o"), parts=4), []
+    book.load(*inputs, until=DAYS[2])
+    before = set(map(repr, book.current().collect()))
+    book.load(*inputs, lambda changes: seen.append(changes) or {})
+    old = set(map(repr, seen[0].old.select(*book.current().columns).collect()))
+    assert old and old <= before
