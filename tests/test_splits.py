@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comptoir.plans.silver import silver_sales_clean
+from comptoir.plans.summary import sales_report_cube
 from comptoir.session import SORTED_SPLIT_BYTES, small_splits
 from comptoir.sources.catalog import fresh_layers
 from comptoir.sources.landing import SALES_COLUMNS
@@ -24,7 +25,7 @@ def test_the_session_gets_its_setting_back(spark, before, inside):
         spark.conf.set(SETTING, own)
 
 
-@pytest.mark.parametrize("job", [silver_sales_clean])
+@pytest.mark.parametrize("job", [silver_sales_clean, sales_report_cube])
 def test_lines_are_sorted_in_small_splits(spark, job, tmp_path, monkeypatch):
     # lines of an invented shop, in four files that fit one usual split, but not a small one
     texts = {c: F.lit("x") for c in SALES_COLUMNS} | {"date_commande": F.lit("2024-01-02"), "quantite": F.lit("1"), "prix_unitaire_eur": F.lit("2"), "montant_total_eur": F.lit("2")}
