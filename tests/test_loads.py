@@ -3,6 +3,7 @@ Files, customers and orders are invented for the tests."""
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from comptoir.plans.client_history import ClientHistory, client_versions
 from comptoir.plans.journal import LoadJournal
 from comptoir.plans.live_star import LiveStar
 from comptoir.plans.orders import OrderBook, silver_order
+from comptoir.sources import catalog
 from comptoir.sources.catalog import fresh_layers, sink_partitioned, sink_partitions
 from comptoir.sources.landing import SALES_COLUMNS
 
@@ -177,6 +179,22 @@ def test_single_partitions_are_replaced(spark):
     assert rows_of(spark.table(table), "n", "v") == sorted([(9, "l'eau"), (10, None), (11, "x=%/é")], key=repr)
 
 
+def test_written_partitions_are_found_without_reading_rows(spark, monkeypatch):
+    table = fresh_layers("f").table("gold", "t")
+    spark.sql(f"CREATE NAMESPACE {table.split('.')[0]}")
+    sink_partitioned(spark.range(3).selectExpr("id", "CAST(id AS string) AS v"), table, "v")
+
+    def unreadable(df, path, *rest, write=catalog._store_partitioned):
+        n_rows = write(df, path, *rest)
+        for file in Path(path.removeprefix("file:")).rglob("part-*"):
+            file.write_bytes(b"made unreadable for this test")
+        return n_rows
+
+    monkeypatch.setattr(catalog, "_store_partitioned", unreadable)
+    assert sink_partitions(spark.range(2, 5).selectExpr("id", "CAST(id AS string) AS v"), table, "v", ["0"]) == 3
+    assert {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()} == {"v=1", "v=2", "v=3", "v=4"}
+
+
 def test_replaced_rows_can_be_read_after_the_load(spark, inputs):
     book, seen = OrderBook(spark, fresh_layers("o"), parts=4), []
     book.load(*inputs, until=DAYS[2])
