@@ -46,13 +46,14 @@ class ClientHistory:
         return read_table(self.spark, self.table, list(VERSION_COLUMNS))
 
     def follow(self, changes: OrderChanges) -> dict[str, int]:
+        if not self.spark.catalog.tableExists(self.table):  # every customer is new
+            return {self.table: sink_overwrite(client_versions(changes.orders), self.table, self.layers.fmt)}
         clients = materialize(changes.new.select("client").union(changes.old.select("client")).distinct().withColumnRenamed("client", "_client"))
         rows = changes.orders.select("client", "date_commande", "pays")
         fresh = client_versions(rows.join(clients, rows["client"].eqNullSafe(clients["_client"]), "left_semi"))
-        if self.spark.catalog.tableExists(self.table):
-            held = self.versions()
-            fresh = held.join(clients, held["client"].eqNullSafe(clients["_client"]), "left_anti").unionByName(fresh)
-        return {self.table: sink_overwrite(fresh, self.table, self.layers.fmt)}
+        held = self.versions()
+        others = held.join(clients, held["client"].eqNullSafe(clients["_client"]), "left_anti")
+        return {self.table: sink_overwrite(others.unionByName(fresh), self.table, self.layers.fmt)}
 
 
 def dim_client_scd2(

@@ -156,6 +156,14 @@ def test_customer_versions_do_not_depend_on_the_loads(spark, inputs):
     assert results[0] == results[1] == rows_of(client_versions(book.current()), "*")
 
 
+def test_the_first_versions_need_no_list_of_touched_customers(spark, inputs, monkeypatch):
+    monkeypatch.setattr("comptoir.plans.client_history.materialize", lambda df: pytest.fail("customers were listed"))
+    layers = fresh_layers("w")
+    book, history = OrderBook(spark, layers, silver_order, parts=4), ClientHistory(spark, layers)
+    book.load(*inputs, history.follow)
+    assert rows_of(history.versions(), "*") == rows_of(client_versions(book.current()), "*")
+
+
 def test_journal_adds_up_what_is_appended(spark):
     layers = fresh_layers("j")
     journal = LoadJournal(spark, layers)
