@@ -1,14 +1,14 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
-Instead of merging pairs one by one, a piece is covered with tokens from the left: an
-Aho-Corasick automaton finds the longest token at each byte, which is tried before the
-shorter ones it begins with. A sequence of tokens is the one merging would give exactly
-when every two neighbours are compatible, that is, when merging the bytes of the two gives
-just these two tokens. That is remembered for each pair. A position from which no way led
-on is not tried again, so the time grows with the length of the piece.
-
-The automaton runs once over all new pieces of a block of texts. Where its longest tokens
-are compatible they are the answer; only the other pieces are searched one by one.
+Short pieces are merged pair by pair, all new pieces of a block of texts at once: each step
+makes the next merge in every piece.
+
+A long piece is covered with tokens from the left instead: an Aho-Corasick automaton finds
+the longest token at each byte, which is tried before the shorter ones it begins with. A
+sequence of tokens is the one merging would give exactly when every two neighbours are
+compatible, that is, when merging the bytes of the two gives just these two tokens. That is
+remembered for each pair. A position from which no way led on is not tried again, so the
+time grows with the length of the piece.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, islice, pairwise
-from typing import NamedTuple
+from itertools import islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -33,7 +32,9 @@ from comptoir.llm.token_words import SPLIT_PATTERN, read_ranks, tokenizer_file,
 
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 _ROWS = 500
+_SHORT = 64  # most bytes of a piece that is merged pair by pair
 _BORDER = "\u0100"  # no byte, so no token goes past it
+_NEVER = 1 << 62  # comes after every merge
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int], least: int = 1) -> list[bytes]:
@@ -63,6 +64,11 @@ class BytePairs:
         self.edge: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
         self.compatible = lru_cache(maxsize=1 << 17)(self._compatible)
         self.split = regex.compile(SPLIT_PATTERN).findall
+        border = max(self.tokens) + 1
+        self.letters = np.array([*(ranks[bytes([i])] for i in range(256)), border])
+        halves = ((t[:n], t[n:], i) for t, i in ranks.items() for n in range(1, len(t)))
+        merges = sorted((ranks[a] << 32 | ranks[b], i) for a, b, i in halves if a in ranks and b in ranks)
+        self.merges, self.merged = np.array([*merges, (_NEVER, 0)]).T.copy()
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
         """What stands at one end (0: the first, -1: the last) of a token while it is merged,
@@ -96,10 +102,10 @@ class BytePairs:
             self.prefix[token] = next((t for t in found if t is not None), None)
         return self.prefix[token]
 
-    def _covered(self, text: str, chosen: list[int], at: int, token: int | None) -> list[int]:
-        """Go on from the tokens ``chosen`` for the first ``at`` bytes with ``token``, or with
-        other ones for the bytes before if it is None."""
+    def _covered(self, text: str) -> list[int]:
+        """Ids of a long piece, which is given one character a byte."""
         size, tokens, longest_at = len(text), self.tokens, self.automaton.iter_long
+        chosen, at, token = [], 0, next(longest_at(text))[1]
         dead = set()  # places from which no way leads to the end
         while True:
             while token is None:
@@ -116,26 +122,44 @@ class BytePairs:
                 return chosen
             at, token = end, next(longest_at(text, end))[1]
 
-    def _cover(self, pieces: list[str]) -> list[bytes]:
+    def _next_merges(self, tokens: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """When the tokens at places ``left`` and ``right`` would be merged: the rank of the
+        token that they give, then the place."""
+        pairs = tokens[left] << 32 | tokens[right]
+        found = np.searchsorted(self.merges, pairs)
+        return np.where(self.merges[found] == pairs, self.merged[found] << 32 | left, _NEVER)
+
+    def _merge_all(self, pieces: list[str]) -> list[bytes]:
+        """Ids of short pieces, which are given one character a byte."""
+        signs = f"{_BORDER}{_BORDER.join(pieces)}{_BORDER}".encode("utf-16-le")
+        tokens = self.letters[np.frombuffer(signs, "<u2")]
+        places = np.arange(len(tokens))
+        before, after, alive = places - 1, places + 1, np.ones(len(tokens), bool)
+        merges = np.append(self._next_merges(tokens, places[:-1], places[1:]), _NEVER)
+        begins = np.flatnonzero(tokens == self.letters[-1])[:-1]
+        while len(begins):
+            # the pieces between two that are still open have no merges left
+            first = np.minimum.reduceat(merges[begins[0] :], begins - begins[0])
+            begins, first = begins[first < _NEVER], first[first < _NEVER]
+            left = first & 0xFFFFFFFF
+            right, last = after[left], before[left]
+            following = after[right]
+            tokens[left], alive[right], merges[right] = first >> 32, False, _NEVER
+            after[left], before[following] = following, left
+            merges[left], merges[last] = self._next_merges(tokens, left, following), self._next_merges(tokens, last, left)
+        tokens = tokens[alive]
+        packed, borders = tokens.astype("<u4").tobytes(), np.flatnonzero(tokens == self.letters[-1])
+        return [packed[a + 4 : b] for a, b in pairwise((4 * borders).tolist())]
+
+    def _ids(self, pieces: list[str]) -> Iterator[bytes]:
         """Ids of pieces, which are given one character a byte."""
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
-        found = self.automaton.iter_long(_BORDER.join(pieces))
-        ends, tokens = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
-        piece = np.searchsorted(np.cumsum(sizes), ends, side="right")
-        inner = np.flatnonzero(piece[1:] == piece[:-1])
-        pairs, which = np.unique(tokens[inner] << 32 | tokens[inner + 1], return_inverse=True)
-        fits = np.fromiter((self.compatible(p >> 32, p & 0xFFFFFFFF) for p in pairs.tolist()), bool, len(pairs))
-        apart = inner[~fits[which]] + 1
-        failed, first = np.unique(piece[apart], return_index=True)
-
-        cuts = np.searchsorted(piece, np.arange(len(pieces) + 1))
-        packed = tokens.astype("<u4").tobytes()
-        ids = [packed[a:b] for a, b in pairwise((4 * cuts).tolist())]
-        begins = np.cumsum(sizes) - sizes
-        for i, k, at in zip(failed.tolist(), apart[first].tolist(), (ends[apart[first] - 1] + 1 - begins[failed]).tolist(), strict=True):
-            chosen = self._covered(pieces[i], tokens[cuts[i] : k].tolist(), at, self._shorter(int(tokens[k])))
-            ids[i] = struct.pack(f"<{len(chosen)}I", *chosen)
-        return ids
+        short = iter(self._merge_all([p for p in pieces if len(p) <= _SHORT]))
+        for piece in pieces:
+            if len(piece) <= _SHORT:
+                yield next(short)
+            else:
+                chosen = self._covered(piece)
+                yield struct.pack(f"<{len(chosen)}I", *chosen)
 
     def encode_all(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of short texts as little-endian 32-bit integers, each match of the split
@@ -150,7 +174,7 @@ class BytePairs:
             else:
                 ids[piece] = token.to_bytes(4, "little")
         if rest:
-            ids.update(zip(rest, self._cover(list(rest.values())), strict=True))
+            ids.update(zip(rest, self._ids(list(rest.values())), strict=True))
         return [ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own]) for own in pieces]
 
     def encode(self, text: str) -> bytes:
@@ -158,40 +182,24 @@ class BytePairs:
         return self.encode_all([text])[0]
 
 
-class Encoded(NamedTuple):
-    """Token ids as little-endian 32-bit integers and as decimal numbers, each followed by a
-    comma, and the bytes that they decode to."""
-
-    ids: bytes
-    numbers: str
-    decoded: bytes
-
-
 class KnownWords:
-    """Encoded words, learned for a block of texts at a time. When the table is full, the
-    half that was learned first stays, which holds most of the frequent words."""
+    """Ids of words, learned for a block of texts at a time. When the table is full, the half
+    that was learned first stays, which holds most of the frequent words."""
 
     def __init__(self, pairs: BytePairs, most: int = 300_000) -> None:
         self.pairs, self.most = pairs, most
-        self.numbers = {i: f"{i}," for i in pairs.tokens}
-        self.known: dict[str, Encoded] = {}
-
-    def _encode(self, texts: Sequence[str]) -> list[Encoded]:
-        ids = self.pairs.encode_all(texts)
-        tokens = np.frombuffer(b"".join(ids), "<u4").tolist()
-        cuts = [0, *accumulate(len(own) // 4 for own in ids)]
-        numbers, signs = list(map(self.numbers.__getitem__, tokens)), list(map(self.pairs.tokens.__getitem__, tokens))
-        return [Encoded(own, "".join(numbers[a:b]), b"".join(signs[a:b])) for own, (a, b) in zip(ids, pairwise(cuts), strict=True)]
-
-    def of(self, texts: Sequence[str]) -> Iterator[list[Encoded]]:
-        """Whole texts, as the encoded parts that follow each other in them."""
+        self.known: dict[str, bytes] = {}
+
+    def lists(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts one after the other, and where each text begins and ends."""
         if len(self.known) > self.most:
             self.known = dict(islice(self.known.items(), self.most // 2))
         parts = [words_of(t) for t in texts]
-        new = list({w for own in parts for w in own[1:]}.difference(self.known))
-        self.known.update(zip(new, self._encode([f" {w}" for w in new]), strict=True))
-        for head, own in zip(self._encode([own[0] for own in parts]), parts, strict=True):
-            yield [head, *map(self.known.__getitem__, own[1:])]
+        heads = self.pairs.encode_all([own.pop(0) for own in parts])
+        new = list(set().union(*parts).difference(self.known))
+        self.known.update(zip(new, self.pairs.encode_all([f" {w}" for w in new]), strict=True))
+        ids = [b"".join([head, *map(self.known.__getitem__, own)]) for head, own in zip(heads, parts, strict=True)]
+        return np.frombuffer(b"".join(ids), "<i4"), np.cumsum([0, *map(len, ids)]) // 4
 
 
 @lru_cache(maxsize=2)
@@ -208,6 +216,11 @@ def _token_bytes(path: str) -> pa.Array:
     return pa.array(tokens, pa.binary())
 
 
+def _joined(signs: pa.Array, ids: pa.Array | np.ndarray, ends: np.ndarray, between: str | bytes) -> pa.Array:
+    """For each list of ids, what ``signs`` has for them, joined."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), signs.take(pa.array(ids))), between)
+
+
 def with_ids(docs: DataFrame, *, text: str = "text", ranks_file: str | None = None) -> DataFrame:
     """Every row of ``docs`` with ``ids``, the token ids of its text.
 
@@ -221,10 +234,8 @@ def with_ids(docs: DataFrame, *, text: str = "text", ranks_file: str | None = No
         known = _known_words(path)
         # a few rows at a time: the ids of a text take more room than the text
         for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
-            parts = [b"".join([w.ids for w in words]) for words in known.of(batch.column(1).to_pylist())]
-            ends = np.cumsum([0, *map(len, parts)]) // 4
-            values = pa.array(np.frombuffer(b"".join(parts), np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            ids, ends = known.lists(batch.column(1).to_pylist())
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["row", "ids"])
 
     return unboxed(rows.mapInArrow(work, schema), docs.columns, {"ids": F.col("ids")})
@@ -235,10 +246,8 @@ def decoded(ids: Column, ranks_file: str | None = None) -> Column:
     path = ranks_file or tokenizer_file(MULTILINGUAL)
 
     def texts(lists: pa.Array) -> pa.Array:
-        tokens = _token_bytes(path).take(lists.flatten())
         sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
+        joined = _joined(_token_bytes(path), lists.flatten(), np.concatenate([[0], np.cumsum(sizes)]), b"")
         return pc.if_else(lists.is_valid(), joined, pa.scalar(None, pa.binary()))
 
     @F.arrow_udf("binary")
@@ -262,14 +271,11 @@ def with_round_trip(docs: DataFrame, *, text: str = "text", ranks_file: str | No
     schema = StructType([rows.schema["row"], *[StructField(n, t) for n, t in kinds.items()]])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known_words(path)
+        known, signs = _known_words(path), _token_bytes(path)
+        numbers = pa.array(map(str, range(len(signs))), pa.string())
         for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
-            n_tokens, ids, decoded_ = [], [], []
-            for words in known.of(batch.column(1).to_pylist()):
-                n_tokens.append(sum([len(w.ids) for w in words]) // 4)
-                ids.append("".join([w.numbers for w in words])[:-1])
-                decoded_.append(b"".join([w.decoded for w in words]))
-            added = [pa.array(n_tokens, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded_, pa.binary())]
+            ids, ends = known.lists(batch.column(1).to_pylist())
+            added = [pa.array(np.diff(ends)), _joined(numbers, ids, ends, ","), _joined(signs, ids, ends, b"")]
             yield pa.RecordBatch.from_arrays([batch.column(0), *added], schema.names)
 
     return unboxed(rows.mapInArrow(work, schema), docs.columns, {n: F.col(n) for n in kinds})

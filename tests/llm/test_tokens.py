@@ -26,6 +26,14 @@ def test_byte_pairs_give_the_library_s_ids():
         assert own.encode(text) == library(text) == words.of(text)
 
 
+def test_short_pieces_are_merged_together(monkeypatch):
+    path, rng = token_words.tokenizer_file(byte_pairs.MULTILINGUAL), random.Random(3)
+    own, library = byte_pairs.BytePairs(token_words.read_ranks(path)), token_words.rank_encoder(path)
+    words = [f" {''.join(rng.choices('aeinrstéß中', k=rng.randint(1, 20)))}" for _ in range(2000)]  # invented
+    monkeypatch.setattr(own, "_covered", None)  # searches one piece at a time
+    assert own.encode_all(words) == [library(w) for w in words]
+
+
 def test_english_ranks_match_the_tokenizer_file():
     reference = Tokenizer.from_file(token_words.tokenizer_file("byte_bpe_50k.json"))
     reference.encode_special_tokens = True
