@@ -4,7 +4,7 @@ import pytest
 
 from comptoir.plans.bronze import load_changing_layouts
 from comptoir.sources.catalog import create_layers, fresh_layers
-from comptoir.sources.landing import SALES_COLUMNS, scan_landed_csv
+from comptoir.sources.landing import SALES_COLUMNS, scan_landed_csv, scan_landed_layouts
 from comptoir.streaming.sales_files import landed_files_stream
 
 USUAL = ",".join(SALES_COLUMNS)
@@ -37,6 +37,20 @@ def test_new_and_missing_columns(spark, folder):
     assert (row.id_commande, row.client, row.pays) == ("CMD-3", "two\nlines", None)
 
 
+def test_many_files_are_listed_by_few_tasks(spark, tmp_path):
+    for i in range(100):
+        (tmp_path / f"name={i}.csv").mkdir()
+        (tmp_path / f"name={i}.csv" / "part.csv").write_text(f"{USUAL}\nCMD-{i},2024-01-02,Ada,vis,FR,1,5,5\n", encoding="utf-8")
+    context = spark.sparkContext
+    context.setJobGroup("many files", "layouts of many files")
+    rows = scan_landed_layouts(spark, str(tmp_path), name_column="name")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("many files") for s in tracker.getJobInfo(j).stageIds]
+    assert 1 < max(stage.numTasks for stage in stages if stage) <= 64
+    assert rows.select("id_commande", "source_file").distinct().count() == 100
+
+
 def test_the_stream_refuses_reordered_files(spark, folder):
     query = landed_files_stream(spark, str(folder)).writeStream.format("memory").queryName("lines").trigger(availableNow=True).start()
     with pytest.raises(Exception, match="b.csv"):
